@@ -2,9 +2,25 @@
 
 from __future__ import annotations
 
-from headway.plans import otp
+from headway.plans import apc, fares, otp
 
 ORACLE_REPORTS = {
+    "stop_facts": apc.stop_facts_job,
+    "apc_route": apc.apc_route_job,
+    "apc_trip": apc.apc_trip_job,
+    "apc_stop": apc.apc_stop_job,
+    "apc_stop_load": apc.apc_stop_load_job,
+    "apc_route_by_year": apc.apc_route_by_year_job,
+    "busiest_stops": apc.busiest_stops_job,
+    "fare_facts": fares.fare_facts_job,
+    "fare_mix_trip": fares.fare_mix_trip_job,
+    "fare_mix_stop": fares.fare_mix_stop_job,
+    "fare_mix_route": fares.fare_mix_route_job,
+    "apc_vs_fare_trip": fares.apc_vs_fare_trip_job,
+    "apc_vs_fare_stop": fares.apc_vs_fare_stop_job,
+    "apc_vs_fare_route": fares.apc_vs_fare_route_job,
+    "max_fare_per_trip": fares.max_fare_per_trip_job,
+    "ridership_trend": fares.ridership_trend_job,
     "stop_event_deltas": otp.stop_event_deltas_job,
     "otp_trip": otp.otp_trip_job,
     "otp_stop": otp.otp_stop_job,
