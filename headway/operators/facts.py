@@ -193,6 +193,22 @@ def passenger_fares(fares: DataFrame, scope: Scope, require_count: bool = True)
     return fares.where(kept)
 
 
+def scheduled_revenue_work(data: TransitData, scope: Scope) -> DataFrame:
+    """Scheduled revenue trips (block item type code 2) of the window and routes, with the
+    scheduled date's labels and the route table's short name and name."""
+    revenue_types = data.lookup(
+        "block_item_type",
+        data.block_item_type.where(F.col("block_item_type_code") == REVENUE_TRIP_CODE).select(
+            "block_item_type_key"
+        ),
+    )
+    return (
+        data.scheduled_work.join(revenue_types, "block_item_type_key")
+        .join(calendar_window(data, scope, "scheduled_date_key"), "scheduled_date_key")
+        .join(report_routes(data, scope), "route_key")
+    )
+
+
 def revenue_trips(data: TransitData, scope: Scope) -> DataFrame:
     """Scheduled revenue trips paired with each record of them as operated.
 
@@ -203,17 +219,9 @@ def revenue_trips(data: TransitData, scope: Scope) -> DataFrame:
     stored = _from_store(data, "revenue_trips", scope)
     if stored is not None:
         return stored
-    revenue_types = data.lookup(
-        "block_item_type",
-        data.block_item_type.where(F.col("block_item_type_code") == REVENUE_TRIP_CODE).select(
-            "block_item_type_key"
-        ),
-    )
     directions = pattern_directions(data)
     scheduled = (
-        data.scheduled_work.join(revenue_types, "block_item_type_key")
-        .join(calendar_window(data, scope, "scheduled_date_key"), "scheduled_date_key")
-        .join(report_routes(data, scope), "route_key")
+        scheduled_revenue_work(data, scope)
         .join(
             directions.withColumnRenamed("direction", "direction_scheduled"), "pattern_key", "left"
         )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from headway.plans import apc, fares, otp
+from headway.plans import apc, fares, operations, otp
 
 ORACLE_REPORTS = {
     "stop_facts": apc.stop_facts_job,
@@ -21,6 +21,17 @@ ORACLE_REPORTS = {
     "apc_vs_fare_route": fares.apc_vs_fare_route_job,
     "max_fare_per_trip": fares.max_fare_per_trip_job,
     "ridership_trend": fares.ridership_trend_job,
+    "trip_facts": operations.trip_facts_job,
+    "runtime_trip": operations.runtime_trip_job,
+    "runtime_service_day": operations.runtime_service_day_job,
+    "runtime_rejects": operations.runtime_rejects_job,
+    "revenue_hours": operations.revenue_hours_job,
+    "revenue_miles": operations.revenue_miles_job,
+    "revenue_hours_preview": operations.revenue_hours_preview_job,
+    "revenue_miles_preview": operations.revenue_miles_preview_job,
+    "mileage_rejects": operations.mileage_rejects_job,
+    "missed_trips": operations.missed_trips_job,
+    "service_day_calendar": operations.service_day_calendar_job,
     "stop_event_deltas": otp.stop_event_deltas_job,
     "otp_trip": otp.otp_trip_job,
     "otp_stop": otp.otp_stop_job,
@@ -30,4 +41,4 @@ ORACLE_REPORTS = {
 }
 
 # Reports whose row order is part of the result.
-ORDERED: set[str] = set()
+ORDERED: set[str] = {"revenue_hours_preview", "revenue_miles_preview"}
