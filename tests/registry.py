@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from headway.plans import apc, fares, operations, otp
+from headway.plans import accessibility, apc, fares, operations, otp, profiles, summary
 
 ORACLE_REPORTS = {
     "stop_facts": apc.stop_facts_job,
@@ -32,6 +32,18 @@ ORACLE_REPORTS = {
     "mileage_rejects": operations.mileage_rejects_job,
     "missed_trips": operations.missed_trips_job,
     "service_day_calendar": operations.service_day_calendar_job,
+    "route_profile_monthly": profiles.route_profile_monthly_job,
+    "route_profile_monthly_by_year": profiles.route_profile_monthly_by_year_job,
+    "daily_fares": profiles.daily_fares_job,
+    "observed_service_days": profiles.observed_service_days_job,
+    "average_daily_boardings": profiles.average_daily_boardings_job,
+    "route_profile_seasonal": profiles.route_profile_seasonal_job,
+    "accessibility_stop": accessibility.accessibility_stop_job,
+    "accessibility_trip": accessibility.accessibility_trip_job,
+    "accessibility_route": accessibility.accessibility_route_job,
+    "accessibility_stop_month": accessibility.accessibility_stop_month_job,
+    "accessibility_stop_per_event": accessibility.accessibility_stop_per_event_job,
+    "route_month_summary": summary.route_month_summary_job,
     "stop_event_deltas": otp.stop_event_deltas_job,
     "otp_trip": otp.otp_trip_job,
     "otp_stop": otp.otp_stop_job,
