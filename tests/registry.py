@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from headway.plans import accessibility, apc, fares, operations, otp, profiles, summary
+from headway.plans import accessibility, apc, fares, operations, otp, profiles, quality, summary
 
 ORACLE_REPORTS = {
     "stop_facts": apc.stop_facts_job,
@@ -50,6 +50,13 @@ ORACLE_REPORTS = {
     "otp_service_day": otp.otp_service_day_job,
     "otp_route": otp.otp_route_job,
     "otp_service_day_by_year": otp.otp_service_day_by_year_job,
+    "table_validation": quality.table_validation_job,
+    "null_profile": quality.null_profile_job,
+    "orphan_references": quality.orphan_references_job,
+    "duplicate_stop_visits": quality.duplicate_stop_visits_job,
+    "stop_event_dedup": quality.stop_event_dedup_job,
+    "fare_event_dedup": quality.fare_event_dedup_job,
+    "label_mismatches": quality.label_mismatches_job,
 }
 
 # Reports whose row order is part of the result.
