@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headway.sources.schemas import REFERENCE_TABLES, TABLES, check_schema
+from headway.sources.store import complete_versions
 
 # A reference table is broadcast only after a bounded count proves it has at most this many rows;
 # above it, the join is left to the optimizer (sort-merge, or a runtime broadcast chosen by
@@ -30,10 +31,17 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read one table, checking its stored schema against the declared one.
 
-    Only the declared columns are selected, in declared order, so extra stored columns are
-    ignored and never reach a scan.
+    ``path`` holds Parquet files, or versions of a curated table written by this library, of
+    which the newest complete one is read. Only the declared columns are selected, in declared
+    order, so extra stored columns are ignored and never reach a scan.
     """
     declared = TABLES[name]
+    versions = complete_versions(spark, path)
+    if versions:
+        # A curated table: written with the declared schema, its date folders hold one column.
+        return spark.read.schema(declared).parquet(f"{path.rstrip('/')}/{versions[-1]}").select(
+            *declared.fieldNames()
+        )
     df = spark.read.parquet(path)
     check_schema(name, df.schema, declared)
     return df.select(*[f.name for f in declared.fields])

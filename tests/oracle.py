@@ -12,11 +12,12 @@ import duckdb
 from headway.sources.schemas import TABLES
 from headway.sources.tables import table_path
 
-PLANS = Path(__file__).resolve().parent.parent / "headway" / "plans"
+PACKAGE = Path(__file__).resolve().parent.parent / "headway"
 
 
 def sql_for(name: str) -> str:
-    return (PLANS / f"{name}.sql").read_text()
+    (path,) = PACKAGE.rglob(f"{name}.sql")
+    return path.read_text()
 
 
 def duckdb_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from headway.plans import accessibility, apc, fares, operations, otp, profiles, quality, summary
+from headway.sources import ingest
 
 ORACLE_REPORTS = {
     "stop_facts": apc.stop_facts_job,
@@ -57,6 +58,8 @@ ORACLE_REPORTS = {
     "stop_event_dedup": quality.stop_event_dedup_job,
     "fare_event_dedup": quality.fare_event_dedup_job,
     "label_mismatches": quality.label_mismatches_job,
+    "ingest_stop_events": ingest.ingest_stop_events_job,
+    "ingest_fare_events": ingest.ingest_fare_events_job,
 }
 
 # Reports whose row order is part of the result.
