@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from headway.operators.sizing import broadcast_if_small
 from headway.plans.jobs import job
 from headway.sources.schemas import TABLES
-from headway.sources.store import job_dir, latest, publish
+from headway.sources.store import job_dir, latest, publish, work_dir
 from headway.sources.tables import TransitData
 
 # Every reference between tables checked for orphans: child table, child column, parent table,
@@ -155,30 +155,40 @@ def duplicate_stop_visits(data: TransitData) -> DataFrame:
     """Stop visits equal in every column but the key (nulls equal, text exact): one row per
     repeat other than the group's smallest key, with the kept key and the group's size.
 
-    Whole rows are compared only among suspects. First each visit is reduced to two independent
-    64- and 32-bit fingerprints of its content, and only fingerprints seen more than once make
-    their visits suspects; the full comparison then groups the suspects by every column, so a
-    fingerprint collision can never merge different visits.
+    Whole rows are compared only among suspects, so stop_event is scanned twice and never shuffled
+    as whole rows. First each visit is reduced to two independent 64- and 32-bit fingerprints of
+    its content, and only fingerprints seen more than once make their visits suspects; the full
+    comparison then groups the suspects by every column, so a fingerprint collision can never
+    merge different visits. A group of identical visits, however large, is combined map-side.
     """
     visits = data.stop_event
     content = _content_columns(visits)
-    h1 = F.xxhash64(*content)
-    h2 = F.hash(*reversed(content))
-    prints = visits.select(STOP_EVENT_KEY, h1.alias("_h1"), h2.alias("_h2"))
+    fingerprints = [F.xxhash64(*content).alias("_h1"), F.hash(*reversed(content)).alias("_h2")]
+    # Fingerprints seen more than once, written once (one scan of stop_event): they are as many
+    # as the repeated visits, and the size check and the join below both read the written copy.
+    work_dir(data.spark)
     repeated = (
-        prints.groupBy("_h1", "_h2").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+        visits.select(*fingerprints)
+        .groupBy("_h1", "_h2")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > 1)
+        .select("_h1", "_h2")
+        .checkpoint()
     )
-    suspect_keys = prints.join(repeated.select("_h1", "_h2"), ["_h1", "_h2"], "left_semi").select(
-        STOP_EVENT_KEY
+    # Full rows of the suspects (a second scan), written once for the exact comparison.
+    suspects = (
+        visits.select("*", *fingerprints)
+        .join(broadcast_if_small(repeated), ["_h1", "_h2"], "left_semi")
+        .select(*visits.columns)
+        .checkpoint()
     )
-    suspects = visits.join(broadcast_if_small(suspect_keys), STOP_EVENT_KEY, "left_semi")
     groups = (
         suspects.groupBy(*[F.col(c).alias(f"_g{i}") for i, c in enumerate(content)])
         .agg(F.min(STOP_EVENT_KEY).alias("kept_key"), F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
     )
     cond = [F.col(c).eqNullSafe(F.col(f"_g{i}")) for i, c in enumerate(content)]
-    paired = suspects.select(*visits.columns).join(groups, cond, "inner")
+    paired = suspects.join(groups, cond, "inner")
     return paired.where(F.col(STOP_EVENT_KEY) != F.col("kept_key")).select(
         F.col(STOP_EVENT_KEY).alias("duplicate_key"),
         F.col("kept_key").cast("long"),
