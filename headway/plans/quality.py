@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from headway.operators.sizing import broadcast_if_small
 from headway.plans.jobs import job
-from headway.sources.schemas import TABLES
+from headway.sources.schemas import REFERENCE_TABLES, TABLES
 from headway.sources.store import job_dir, latest, publish, work_dir
 from headway.sources.tables import TransitData
 
@@ -115,7 +115,11 @@ def null_profile(data: TransitData) -> DataFrame:
     return _union(parts)
 
 
-def _orphans(data: TransitData, child: str, column: str, parent: str, parent_column: str) -> DataFrame:
+def _orphans_by_shuffle(
+    data: TransitData, child: str, column: str, parent: str, parent_column: str
+) -> DataFrame:
+    """One reference to a large parent: child values are counted per distinct value before the
+    join, so a value shared by many rows (a busy trip or stop visit) crosses the shuffle once."""
     values = (
         data.table(child)
         .where(F.col(column).isNotNull())
@@ -123,7 +127,6 @@ def _orphans(data: TransitData, child: str, column: str, parent: str, parent_col
         .agg(F.count(F.lit(1)).alias("_n"))
     )
     parent_keys = data.table(parent).select(F.col(parent_column).alias("_p")).distinct()
-    parent_keys = data.lookup(parent, parent_keys)
     joined = values.join(parent_keys, values["_v"] == parent_keys["_p"], "left")
     return joined.agg(
         F.lit(child).alias("child_table"),
@@ -137,14 +140,70 @@ def _orphans(data: TransitData, child: str, column: str, parent: str, parent_col
     )
 
 
+def _orphans_by_lookup(
+    data: TransitData, child: str, refs: list[tuple[str, str, str, str]]
+) -> DataFrame:
+    """Every reference of ``child`` to a small parent in one scan of the child: each parent's
+    distinct keys are broadcast with a marker, joined by lookup, and counted by one aggregate."""
+    rows = data.table(child).select(*sorted({ref[1] for ref in refs}))
+    measures = []
+    for i, (_, column, parent, parent_column) in enumerate(refs):
+        keys = data.lookup(
+            parent,
+            data.table(parent)
+            .select(F.col(parent_column).alias(f"_k{i}"))
+            .distinct()
+            .withColumn(f"_found{i}", F.lit(True)),
+        )
+        rows = rows.join(keys, rows[column] == keys[f"_k{i}"], "left").drop(f"_k{i}")
+        measures += [
+            F.count(column).alias(f"_rows{i}"),
+            F.count_if(F.col(column).isNotNull() & F.col(f"_found{i}").isNull()).alias(
+                f"_orphans{i}"
+            ),
+        ]
+    counts = rows.agg(*measures)
+    per_ref = F.explode(
+        F.array(
+            *[
+                F.struct(
+                    F.lit(column).alias("child_column"),
+                    F.lit(parent).alias("parent_table"),
+                    F.lit(parent_column).alias("parent_column"),
+                    F.col(f"_rows{i}").cast("long").alias("child_rows"),
+                    F.col(f"_orphans{i}").cast("long").alias("orphan_rows"),
+                )
+                for i, (_, column, parent, parent_column) in enumerate(refs)
+            ]
+        )
+    )
+    return counts.select(per_ref.alias("_r")).select(
+        F.lit(child).alias("child_table"),
+        "_r.child_column",
+        "_r.parent_table",
+        "_r.parent_column",
+        "_r.child_rows",
+        "_r.orphan_rows",
+    )
+
+
 def orphan_references(data: TransitData) -> DataFrame:
     """Per reference between tables: child rows with a value, and those matching no parent row.
 
-    Child values are counted per distinct value before the join, so a value shared by many rows
-    (a busy date, route or stop visit) crosses the shuffle once; reference-table parents are
-    broadcast after their size is checked.
+    References to reference tables proven small are all checked in one scan of each child by
+    broadcast lookups; references to large tables shuffle pre-counted child values against the
+    parent's distinct keys.
     """
-    return _union([_orphans(data, *ref) for ref in REFERENCES])
+    small, large = {}, []
+    for ref in REFERENCES:
+        child, _, parent, _ = ref
+        if parent in REFERENCE_TABLES and data.is_small(parent):
+            small.setdefault(child, []).append(ref)
+        else:
+            large.append(ref)
+    parts = [_orphans_by_lookup(data, child, refs) for child, refs in small.items()]
+    parts += [_orphans_by_shuffle(data, *ref) for ref in large]
+    return _union(parts)
 
 
 def _content_columns(df: DataFrame) -> list[str]:
