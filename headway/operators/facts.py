@@ -58,6 +58,21 @@ def calendar_window(data: TransitData, scope: Scope, key: str) -> DataFrame:
     return data.lookup("calendar", days)
 
 
+def within_window(data: TransitData, scope: Scope, facts: DataFrame, key: str) -> DataFrame:
+    """``facts`` joined on ``key`` to the calendar days of the scope's window, with their labels.
+
+    The facts are first narrowed to the smallest and largest key of those days. The join alone
+    gives the same rows, but the range is a filter the scan applies, so a table stored by date
+    reads only the window's folders and any Parquet file skips row groups outside it.
+    """
+    bounds = data.date_key_range(scope.window)
+    if bounds is None:
+        narrowed = facts.where(F.lit(False))
+    else:
+        narrowed = facts.where(F.col(key).between(*bounds))
+    return narrowed.join(calendar_window(data, scope, key), key)
+
+
 def report_routes(data: TransitData, scope: Scope) -> DataFrame:
     """Route records whose short name is exactly one of the scope's routes."""
     routes = data.route.where(F.col("route_short_name").isin(*scope.routes)).select(
@@ -87,7 +102,7 @@ def labelled_visits(data: TransitData, scope: Scope) -> DataFrame:
         return stored
     visits = data.stop_event.drop("route_short_name")
     return (
-        visits.join(calendar_window(data, scope, "arrive_date_key"), "arrive_date_key")
+        within_window(data, scope, visits, "arrive_date_key")
         .join(report_routes(data, scope), "route_key")
         .join(pattern_directions(data), "pattern_key")
     )
@@ -118,7 +133,7 @@ def visit_deltas(data: TransitData, scope: Scope) -> DataFrame:
     arrive = seconds_between(F.col("scheduled_arrive"), F.col("actual_arrive"))
     depart = seconds_between(F.col("scheduled_depart"), F.col("actual_depart"))
     return (
-        visits.join(calendar_window(data, scope, "arrive_date_key"), "arrive_date_key")
+        within_window(data, scope, visits, "arrive_date_key")
         .join(directions, "direction_key")
         .withColumnRenamed("trip_name", "trip")
         .withColumn("arrive_delta_seconds", arrive)
@@ -158,9 +173,7 @@ def labelled_fares(data: TransitData, scope: Scope) -> DataFrame:
     stored = _from_store(data, "labelled_fares", scope)
     if stored is not None:
         return stored
-    fares = data.fare_event.join(
-        calendar_window(data, scope, "event_date_key"), "event_date_key"
-    )
+    fares = within_window(data, scope, data.fare_event, "event_date_key")
     operated = data.completed_work.select("completed_key", "route_key").join(
         report_routes(data, scope), "route_key"
     ).drop("route_key")
@@ -202,10 +215,9 @@ def scheduled_revenue_work(data: TransitData, scope: Scope) -> DataFrame:
             "block_item_type_key"
         ),
     )
-    return (
-        data.scheduled_work.join(revenue_types, "block_item_type_key")
-        .join(calendar_window(data, scope, "scheduled_date_key"), "scheduled_date_key")
-        .join(report_routes(data, scope), "route_key")
+    scheduled = within_window(data, scope, data.scheduled_work, "scheduled_date_key")
+    return scheduled.join(revenue_types, "block_item_type_key").join(
+        report_routes(data, scope), "route_key"
     )
 
 

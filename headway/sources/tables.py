@@ -58,6 +58,7 @@ class TransitData:
         self._frames = dict(frames)
         self._small: dict[str, bool] = {}
         self._stored: dict[str, tuple[DataFrame, object]] = {}
+        self._key_ranges: dict[object, tuple[int, int] | None] = {}
 
     @classmethod
     def load(cls, spark: SparkSession, root: str) -> TransitData:
@@ -80,6 +81,22 @@ class TransitData:
             self._small[name] = df.limit(BROADCAST_MAX_ROWS + 1).count() <= BROADCAST_MAX_ROWS
         return self._small[name]
 
+    def date_key_range(self, window) -> tuple[int, int] | None:
+        """Smallest and largest calendar ``date_key`` of the days in ``window`` (None when it
+        holds no calendar day); one small aggregate over the calendar, computed once."""
+        if window not in self._key_ranges:
+            cal = self._frames["calendar"]
+            row = (
+                cal.where(
+                    (F.col("full_date") >= F.lit(window.start))
+                    & (F.col("full_date") < F.lit(window.end))
+                )
+                .agg(F.min("date_key").alias("lo"), F.max("date_key").alias("hi"))
+                .first()
+            )
+            self._key_ranges[window] = None if row["lo"] is None else (row["lo"], row["hi"])
+        return self._key_ranges[window]
+
     def lookup(self, name: str, df: DataFrame | None = None) -> DataFrame:
         """A reference table (or a DataFrame derived from it by filters and projections) ready
         to join: broadcast when the table is proven small, otherwise left to the optimizer."""
@@ -92,6 +109,8 @@ class TransitData:
         merged.update(frames)
         out = TransitData(self.spark, merged)
         out._small = {k: v for k, v in self._small.items() if k not in frames}
+        if "calendar" not in frames:
+            out._key_ranges = self._key_ranges
         return out
 
     def with_stored_facts(self, name: str, frame: DataFrame, scope: object) -> TransitData:
@@ -102,6 +121,7 @@ class TransitData:
         """
         out = TransitData(self.spark, self._frames)
         out._small = self._small
+        out._key_ranges = self._key_ranges
         out._stored = {**self._stored, name: (frame, scope)}
         return out
 
