@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from headway.plans import fares, operations, profiles
+from headway.plans import accessibility, fares, operations, profiles
 from tests.tiny import completed, date_key, scheduled, tiny_data, visit
 
 TUESDAY = dt.date(2026, 5, 5)
@@ -115,3 +115,76 @@ def test_average_daily_boardings(spark):
     )
     assert (row["total_fare_counts"], row["fare_service_days"]) == (15, 2)
     assert row["average_daily_boardings"] == 3.8
+
+
+def test_wheelchairs_count_per_fare_row_and_per_visit(spark):
+    """Stop A: one lift cycle and three fare rows, one of them 2 bicycles. Stop B: one cycle and
+    no fares. The fare-based report repeats A's cycle on each fare row (2 bikes, 3 wheelchairs,
+    5 in all) and has no row for B; the per-visit report counts each cycle once (A 2, 1, 3 and
+    B 0, 1, 1)."""
+    a, b = ("S1", "First Street"), ("S2", "Second Street")
+    visits = [
+        visit(1, TUESDAY, "0800", 1, stop=a, wheelchair=1),
+        visit(2, TUESDAY, "0800", 1, stop=b, point=1001, wheelchair=1),
+    ]
+    fare_rows = [
+        (date_key(TUESDAY), 1, 1, 1, 1),
+        (date_key(TUESDAY), 1, 1, 4, 1),
+        (date_key(TUESDAY), 1, 1, 11, 2),
+    ]
+    data = tiny_data(
+        spark,
+        stop_event=visits,
+        fare_event=fare_rows,
+        completed_work=[completed(1, 1, TUESDAY, "0800", 30)],
+    )
+    counts = ["bike_count", "wheelchair_count", "total_bike_and_wheelchair_count"]
+    fare_based = {r["stop_code"]: tuple(r[c] for c in counts) for r in
+                  accessibility.accessibility_stop(data).collect()}
+    assert fare_based == {"S1": (2, 3, 5)}
+    per_visit = {r["stop_code"]: tuple(r[c] for c in counts) for r in
+                 accessibility.accessibility_stop_per_event(data).collect()}
+    assert per_visit == {"S1": (2, 1, 3), "S2": (0, 1, 1)}
+
+
+def test_all_boardings_null(spark):
+    """Three fares at a trip's only stop, whose boardings are null: no trip row, and a stop row
+    with null boardings, difference and share."""
+    data = tiny_data(
+        spark,
+        stop_event=[visit(1, TUESDAY, "0800", None)],
+        fare_event=[(date_key(TUESDAY), 1, 1, 1, 3)],
+        completed_work=[completed(1, 1, TUESDAY, "0800", 30)],
+    )
+    assert fares.apc_vs_fare_trip(data).count() == 0
+    (row,) = fares.apc_vs_fare_stop(data).collect()
+    assert (
+        row["apc_boards"], row["total_fare_counts"], row["difference_apc_minus_fare"],
+        row["fare_count_as_pct_of_apc_boards"],
+    ) == (None, 3, None, None)
+
+
+def test_null_trip_never_pairs_with_fares(spark):
+    """Five boardings and five fares on a visit without a trip name: fares 0, difference 5."""
+    data = tiny_data(
+        spark,
+        stop_event=[visit(1, TUESDAY, None, 5)],
+        fare_event=[(date_key(TUESDAY), 1, 1, 1, 5)],
+        completed_work=[completed(1, 1, TUESDAY, "0800", 30)],
+    )
+    (row,) = fares.apc_vs_fare_trip(data).collect()
+    assert (row["trip"], row["apc_boards"], row["total_fare_counts"]) == (None, 5, 0)
+    assert row["difference_apc_minus_fare"] == 5
+
+
+def test_no_departures(spark):
+    """Valid arrivals with every departure null: departure counts 0 and departure shares null."""
+    data = tiny_data(
+        spark,
+        stop_event=[visit(k, d, "0800", 1, departs=False) for k, d in enumerate(MAY_WEEKDAYS, 1)],
+    )
+    (row,) = profiles.route_profile_seasonal(data).collect()
+    assert row["total_arrival_events"] == 4
+    assert row["on_time_arrivals"] == 4
+    assert (row["total_departure_events"], row["on_time_departures"]) == (0, 0)
+    assert row["pct_departure_on_time"] is None

@@ -58,12 +58,17 @@ def miles(x: float | None) -> Decimal | None:
     return None if x is None else Decimal(str(x))
 
 
-def visit(key, day, trip, boards, *, load=5, pattern=INBOUND_PATTERN, in_between=0):
-    """A stop visit at S1 on ``day`` with the given boardings, on time at 08:00."""
+def visit(
+    key, day, trip, boards, *, load=5, pattern=INBOUND_PATTERN, in_between=0, stop=("S1", "First Street"),
+    point=1000, wheelchair=0, departs=True,
+):
+    """A stop visit on ``day`` with the given boardings, arriving on time at 08:00; departure
+    times are null when ``departs`` is false."""
     t = at(day, "0800")
+    d = t if departs else None
     return (
-        key, date_key(day), ROUTE_KEY, "10", pattern, 1, 1000, trip, "S1", "First Street",
-        t, t, t, t, boards, 0, load, 0, in_between,
+        key, date_key(day), ROUTE_KEY, "10", pattern, 1, point, trip, stop[0], stop[1],
+        t, t, d, d, boards, 0, load, wheelchair, in_between,
     )
 
 
