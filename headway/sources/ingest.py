@@ -18,6 +18,9 @@ from headway.sources.schemas import TABLES
 from headway.sources.store import job_dir, latest, publish
 from headway.sources.tables import read_table, table_path
 
+# Rows per stored file: a few hundred megabytes of Parquet for these tables.
+MAX_ROWS_PER_FILE = 5_000_000
+
 # Table -> (date column it is stored by, further columns that order rows within a date).
 LAYOUT: dict[str, tuple[str, tuple[str, ...]]] = {
     "stop_event": ("arrive_date_key", ("stop_event_key",)),
@@ -31,7 +34,7 @@ def ingest(spark: SparkSession, name: str, raw_path: str, target: str) -> DataFr
     date_column, order = LAYOUT[name]
     rows = read_table(spark, raw_path, name)
     laid_out = rows.repartitionByRange(date_column, *order)
-    publish(laid_out, target, partition_by=(date_column,))
+    publish(laid_out, target, partition_by=(date_column,), max_records_per_file=MAX_ROWS_PER_FILE)
     return latest(spark, target, TABLES[name])
 
 

@@ -78,11 +78,18 @@ def new_version(tag: str | None = None) -> str:
 
 
 def publish(
-    df: DataFrame, target: str, partition_by: tuple[str, ...] = (), tag: str | None = None
+    df: DataFrame,
+    target: str,
+    partition_by: tuple[str, ...] = (),
+    tag: str | None = None,
+    max_records_per_file: int | None = None,
 ) -> str:
-    """Write ``df`` as a new version of the table at ``target``; returns the version folder."""
+    """Write ``df`` as a new version of the table at ``target``; returns the version folder.
+    ``max_records_per_file`` splits a task's output into files of at most that many rows."""
     folder = f"{target.rstrip('/')}/{new_version(tag)}"
     writer = df.write.mode("errorifexists")
+    if max_records_per_file:
+        writer = writer.option("maxRecordsPerFile", max_records_per_file)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(folder)
