@@ -56,6 +56,26 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def partition_columns(spark: SparkSession, path: str) -> list[str]:
+    """Names of the ``name=value`` folder levels under ``path`` (a Hive-style partitioned
+    table), outermost first; empty for a file or an unpartitioned folder."""
+    fs, current = _fs(spark, path)
+    names: list[str] = []
+    while fs.exists(current) and fs.getFileStatus(current).isDirectory():
+        levels = [
+            st.getPath()
+            for st in fs.listStatus(current)
+            if st.isDirectory()
+            and "=" in st.getPath().getName()
+            and not st.getPath().getName().startswith(("_", "."))
+        ]
+        if not levels:
+            break
+        names.append(levels[0].getName().split("=", 1)[0])
+        current = levels[0]
+    return names
+
+
 def complete_versions(spark: SparkSession, target: str) -> list[str]:
     """Names of the complete version folders under ``target``, oldest first."""
     fs, root = _fs(spark, target)

@@ -10,9 +10,10 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from headway.sources.schemas import REFERENCE_TABLES, TABLES, check_schema
-from headway.sources.store import complete_versions
+from headway.sources.store import complete_versions, partition_columns
 
 # A reference table is broadcast only after a bounded count proves it has at most this many rows;
 # above it, the join is left to the optimizer (sort-merge, or a runtime broadcast chosen by
@@ -43,6 +44,17 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
             *declared.fieldNames()
         )
     df = spark.read.parquet(path)
+    # Values in partition folder names carry no type; Spark infers the narrowest that fits
+    # (int for a yyyymmdd key), so an integral partition column is widened to its declared type.
+    found = {f.name: f.dataType for f in df.schema.fields}
+    widened = {
+        c: declared[c].dataType
+        for c in partition_columns(spark, path)
+        if c in found and c in declared.fieldNames()
+        and isinstance(found[c], T.IntegralType) and isinstance(declared[c].dataType, T.IntegralType)
+    }
+    if widened:
+        df = df.withColumns({c: F.col(c).cast(t) for c, t in widened.items()})
     check_schema(name, df.schema, declared)
     return df.select(*[f.name for f in declared.fields])
 

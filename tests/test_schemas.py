@@ -36,3 +36,15 @@ def test_extra_stored_columns_are_ignored(spark, sf0001, scratch):
         path
     )
     assert read_table(spark, path, "direction").columns == TABLES["direction"].fieldNames()
+
+
+def test_hive_partitioned_folder_reads_by_declared_schema(spark, sf0001, scratch):
+    """A raw folder stored by date: the partition column's inferred type is widened to bigint."""
+    path = f"{scratch}/stop_event"
+    raw = read_table(spark, table_path(sf0001, "stop_event"), "stop_event")
+    raw.write.partitionBy("arrive_date_key").parquet(path)
+    stored = read_table(spark, path, "stop_event")
+    assert stored.schema == TABLES["stop_event"]
+    assert sorted(map(tuple, stored.collect()), key=repr) == sorted(
+        map(tuple, raw.collect()), key=repr
+    )
