@@ -53,6 +53,7 @@ def test_interrupted_run_is_invisible(spark, odd_dir, scratch):
 
 
 def test_mistyped_column_fails_before_writing(spark, odd_dir, scratch):
+    # A deliberately mistyped copy, made up for the test.
     bad = f"{scratch}/raw"
     (
         read_table(spark, table_path(odd_dir, "stop_event"), "stop_event")

@@ -16,6 +16,7 @@ def test_declared_columns_in_declared_order(spark, sf0001):
 
 
 def test_mistyped_column_fails(spark, sf0001, scratch):
+    # A deliberately mistyped copy, made up for the test.
     path = f"{scratch}/route"
     routes = spark.read.parquet(table_path(sf0001, "route"))
     routes.withColumn("route_key", F.col("route_key").cast("string")).write.parquet(path)
@@ -24,6 +25,7 @@ def test_mistyped_column_fails(spark, sf0001, scratch):
 
 
 def test_missing_column_fails(spark, sf0001, scratch):
+    # A copy with a column deliberately removed, made up for the test.
     path = f"{scratch}/fare_event"
     spark.read.parquet(table_path(sf0001, "fare_event")).drop("fare_count").write.parquet(path)
     with pytest.raises(SchemaMismatch, match="fare_count"):

@@ -1,5 +1,5 @@
 """Tiny transit tables built by a test: a full calendar, a few routes, patterns and types, and only
-the fact rows the test passes."""
+the fact rows the test passes. Route, stop and fare type names are made up for the tests."""
 
 from __future__ import annotations
 
