@@ -9,7 +9,7 @@ import re
 
 import pytest
 
-from headway.plans import apc, otp, quality
+from headway.plans import apc, fares, operations, otp, profiles, quality
 from headway.sources.tables import TransitData
 
 
@@ -69,3 +69,20 @@ def test_counter_report_reads_only_needed_columns(data):
 def test_duplicate_detection_final_plan_does_not_rescan_visits(data):
     plan = _plan(quality.duplicate_stop_visits(data))
     assert _scans(plan, "stop_event") == []
+
+
+FACT_SCANS = {
+    "fare_mix_trip": (fares.fare_mix_trip, "fare_event", "event_date_key"),
+    "ridership_trend": (fares.ridership_trend, "fare_event", "event_date_key"),
+    "daily_fares": (profiles.daily_fares, "fare_event", "event_date_key"),
+    "runtime_trip": (operations.runtime_trip, "scheduled_work", "scheduled_date_key"),
+}
+
+
+@pytest.mark.parametrize("name", sorted(FACT_SCANS))
+def test_fare_and_schedule_scans_push_the_window(data, name):
+    report, table, key = FACT_SCANS[name]
+    (scan,) = _scans(_plan(report(data)), table)
+    pushed = re.search(r"PushedFilters: \[(.*?)\], ReadSchema", scan).group(1)
+    assert f"GreaterThanOrEqual({key}" in pushed
+    assert f"LessThanOrEqual({key}" in pushed
