@@ -50,11 +50,11 @@ def ingest_fare_events(spark: SparkSession, raw_path: str, target: str) -> DataF
 
 def ingest_stop_events_job(spark: SparkSession, root: str) -> DataFrame:
     """Land ``root``'s stop_event into the session's work folder."""
-    raw = table_path(root, "stop_event")
+    raw = table_path(root, "stop_event", spark)
     return ingest_stop_events(spark, raw, job_dir(spark, "ingest_stop_events", raw))
 
 
 def ingest_fare_events_job(spark: SparkSession, root: str) -> DataFrame:
     """Land ``root``'s fare_event into the session's work folder."""
-    raw = table_path(root, "fare_event")
+    raw = table_path(root, "fare_event", spark)
     return ingest_fare_events(spark, raw, job_dir(spark, "ingest_fare_events", raw))

@@ -56,6 +56,12 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on any file system the session can reach."""
+    fs, hpath = _fs(spark, path)
+    return bool(fs.exists(hpath))
+
+
 def partition_columns(spark: SparkSession, path: str) -> list[str]:
     """Names of the ``name=value`` folder levels under ``path`` (a Hive-style partitioned
     table), outermost first; empty for a file or an unpartitioned folder."""

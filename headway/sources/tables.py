@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from headway.sources.schemas import REFERENCE_TABLES, TABLES, check_schema
-from headway.sources.store import complete_versions, partition_columns
+from headway.sources.store import complete_versions, partition_columns, path_exists
 
 # A reference table is broadcast only after a bounded count proves it has at most this many rows;
 # above it, the join is left to the optimizer (sort-merge, or a runtime broadcast chosen by
@@ -21,10 +21,17 @@ from headway.sources.store import complete_versions, partition_columns
 BROADCAST_MAX_ROWS = 200_000
 
 
-def table_path(root: str, name: str) -> str:
-    """Location of a table under ``root``: a ``name.parquet`` file or folder, else ``name``."""
+def table_path(root: str, name: str, spark: SparkSession | None = None) -> str:
+    """Location of a table under ``root``: a ``name.parquet`` file or folder, else ``name``.
+
+    A remote root (``scheme://``) is checked through the session's file system when one is
+    given; without a session, ``name.parquet`` is assumed there.
+    """
     candidate = f"{root.rstrip('/')}/{name}.parquet"
-    if "://" in root or os.path.exists(candidate):
+    if "://" in root:
+        if spark is None or path_exists(spark, candidate):
+            return candidate
+    elif os.path.exists(candidate):
         return candidate
     return f"{root.rstrip('/')}/{name}"
 
@@ -75,7 +82,7 @@ class TransitData:
     @classmethod
     def load(cls, spark: SparkSession, root: str) -> TransitData:
         """Load every table stored under ``root`` (one Parquet file or folder per table)."""
-        return cls(spark, {n: read_table(spark, table_path(root, n), n) for n in TABLES})
+        return cls(spark, {n: read_table(spark, table_path(root, n, spark), n) for n in TABLES})
 
     def table(self, name: str) -> DataFrame:
         return self._frames[name]

@@ -50,3 +50,13 @@ def test_hive_partitioned_folder_reads_by_declared_schema(spark, sf0001, scratch
     assert sorted(map(tuple, stored.collect()), key=repr) == sorted(
         map(tuple, raw.collect()), key=repr
     )
+
+
+def test_tables_found_by_file_system_for_scheme_roots(spark, sf0001, scratch):
+    """A root given as a URI finds both ``name.parquet`` and plain ``name`` folders."""
+    from headway.sources.tables import table_path
+
+    plain = f"{scratch}/tables"
+    spark.read.parquet(table_path(sf0001, "route")).write.parquet(f"{plain}/route")
+    assert table_path(f"file://{plain}", "route", spark) == f"file://{plain}/route"
+    assert table_path(f"file://{sf0001}", "route", spark) == f"file://{sf0001}/route.parquet"
