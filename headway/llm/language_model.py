@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from headway.llm.attention import AttentionModel, log10_probabilities, train_attention
 from headway.llm.buffers import LOWER, utf8, word_hashes, words
 from headway.llm.language_id import in_fold
-from headway.llm.shared import written
+from headway.llm.shared import lowest, written
 
 CHUNK = 16 << 20
 #: Texts that the attention model is fitted on at most, those whose keys hash lowest, and their greatest length.
@@ -80,8 +80,8 @@ def _tokens(texts: pa.Array, subwords: Subwords) -> tuple[np.ndarray, np.ndarray
 def fit_model(learning: DataFrame, subwords: Subwords, key: str = "doc_id", text: str = "text") -> AttentionModel:
     """An attention model of a bounded sample of the texts; of none, it is a model of empty texts."""
     rows = learning.select(F.xxhash64(key).alias("turn"), F.coalesce(text, F.lit("")).alias("text")).where(F.octet_length("text") <= SAMPLE_BYTES)
-    sample = [r["text"] for r in rows.orderBy("turn", "text").limit(SAMPLE).collect()] or [""]
-    _, _, borders, ids, cuts = _tokens(pa.array(sample), subwords)
+    sample = sorted(tuple(r) for r in lowest(rows, "turn", SAMPLE).limit(SAMPLE).collect()) or [(0, "")]
+    _, _, borders, ids, cuts = _tokens(pa.array([text for _, text in sample]), subwords)
     return train_attention(ids, cuts[borders], subwords.end)
 
 

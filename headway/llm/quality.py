@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from headway.llm.buffers import CHUNK_BYTES, chunks, utf8, word_hashes, words
 from headway.llm.language_id import in_fold
+from headway.llm.shared import lowest
 
 FEATURES = 1 << 16
 NGRAMS = (1, 2, 3)
@@ -85,8 +86,8 @@ def fit_quality(labelled: DataFrame, text: str = "text", label: str = "label", k
             yield pa.RecordBatch.from_arrays([pa.array(bits, pa.binary()), *batch.columns[1:]], ["bits", "label", "turn"])
 
     rows = labelled.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label"), F.xxhash64(F.col(key)).alias("turn"))
-    rows = rows.where("text is not null and label in (0, 1)").mapInArrow(bitmaps, "bits binary, label int, turn long")
-    sample = rows.orderBy("turn", "label", "bits").limit(max_texts).collect()
+    rows = lowest(rows.where("text is not null and label in (0, 1)"), "turn", max_texts)
+    sample = sorted(rows.mapInArrow(bitmaps, "bits binary, label int, turn long").limit(max_texts).collect(), key=lambda r: (r["turn"], r["label"], r["bits"]))
     good = np.array([r["label"] for r in sample], dtype=bool)
     if good.all() or not good.any():
         share = (good.sum() + 1) / (len(good) + 2)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from headway.sources.store import work_dir
 
@@ -20,3 +21,12 @@ def written(rows: DataFrame, name: str) -> DataFrame:
     path = f"{work_dir(rows.sparkSession)}/{name}-{uuid.uuid4().hex}"
     rows.write.parquet(path)
     return rows.sparkSession.read.parquet(path)
+
+
+def lowest(rows: DataFrame, turn: str, count: int) -> DataFrame:
+    """The rows whose `turn`, a hash, is among the `count` lowest.
+
+    Only that column is ordered, and on the executors: no other part of rows that are left out is moved.
+    """
+    last = rows.select(turn).orderBy(turn).limit(count).agg(F.max(turn)).first()[0]
+    return rows.where(F.lit(False) if last is None else F.col(turn) <= last)
