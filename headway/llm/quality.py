@@ -92,7 +92,8 @@ def fit_quality(labelled: DataFrame, text: str = "text", label: str = "label", k
     if good.all() or not good.any():
         share = (good.sum() + 1) / (len(good) + 2)
         return QualityModel(np.zeros(FEATURES, dtype=np.float32), 0.0, float(np.log(share / (1 - share))))
-    sets = [np.flatnonzero(np.unpackbits(np.frombuffer(r["bits"], dtype=np.uint8))) for r in sample]
+    sets = [np.flatnonzero(np.unpackbits(np.frombuffer(r["bits"], dtype=np.uint8))).astype(np.uint16) for r in sample]
+    del sample
     unseen = np.arange(len(sets)) % 5 == 0
     weights = _fit_margins([s for s, u in zip(sets, unseen) if not u], good[~unseen])
     margins = np.array([weights[s].sum() / max(len(s), 1) ** 0.5 for s in sets])
@@ -102,10 +103,12 @@ def fit_quality(labelled: DataFrame, text: str = "text", label: str = "label", k
 
 def _fit_margins(sets: list[np.ndarray], good: np.ndarray, cost: float = 1.0, passes: int = 20) -> np.ndarray:
     """Weights per feature, log-count ratios included, that minimise the hinge loss by dual coordinate descent."""
-    counts = [np.bincount(np.concatenate([s for s, g in zip(sets, good) if g == kind] or [[]]).astype(np.int64), minlength=FEATURES) + 1.0 for kind in (True, False)]
-    ratio = np.log(counts[0] / counts[0].sum()) - np.log(counts[1] / counts[1].sum())
+    counts = np.ones((2, FEATURES))
+    for own, kind in zip(sets, good):
+        counts[int(kind), own] += 1
+    ratio = np.log(counts[1] / counts[1].sum()) - np.log(counts[0] / counts[0].sum())
     signs = np.where(good, 1.0, -1.0)
-    values = [ratio[s] / max(len(s), 1) ** 0.5 for s in sets]
+    values = [(ratio[s] / max(len(s), 1) ** 0.5).astype(np.float32) for s in sets]
     squares = np.array([v @ v for v in values]) + 1e-9
     limits = cost * len(sets) / (2 * np.where(good, good.sum(), (~good).sum()).clip(1))  # both kinds weigh the same
     dual, weights, order = np.zeros(len(sets)), np.zeros(FEATURES), np.random.default_rng(3)
