@@ -7,7 +7,7 @@ below as defaults, so another agency (or another year) only passes different one
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 # The 24 route short names the agency reports on, compared exactly (case and blanks count).
 REPORT_ROUTES: tuple[str, ...] = (
@@ -74,14 +74,17 @@ TREND_START = dt.date(2023, 1, 1)
 
 @dataclass(frozen=True)
 class Scope:
-    """Which service dates and routes a report covers."""
+    """Which service dates and routes a report covers, and from which deviation in seconds a visit
+    is early (below ``early``) or late (above ``late``)."""
 
     window: DateWindow = REPORT_YEAR
     routes: tuple[str, ...] = REPORT_ROUTES
     non_passenger_fare_types: tuple[int, ...] = NON_PASSENGER_FARE_TYPES
+    early: int = EARLY_LIMIT_SECONDS
+    late: int = LATE_LIMIT_SECONDS
 
     def with_window(self, window: DateWindow) -> Scope:
-        return Scope(window, self.routes, self.non_passenger_fare_types)
+        return replace(self, window=window)
 
 
 DEFAULT_SCOPE = Scope()

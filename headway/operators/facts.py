@@ -138,8 +138,8 @@ def visit_deltas(data: TransitData, scope: Scope) -> DataFrame:
         .withColumnRenamed("trip_name", "trip")
         .withColumn("arrive_delta_seconds", arrive)
         .withColumn("depart_delta_seconds", depart)
-        .withColumn("arrive_band", otp_band(F.col("arrive_delta_seconds")))
-        .withColumn("depart_band", otp_band(F.col("depart_delta_seconds")))
+        .withColumn("arrive_band", otp_band(F.col("arrive_delta_seconds"), scope.early, scope.late))
+        .withColumn("depart_band", otp_band(F.col("depart_delta_seconds"), scope.early, scope.late))
     )
 
 
@@ -163,6 +163,16 @@ def punctuality_rows(data: TransitData, scope: Scope) -> DataFrame:
     )
 
 
+def fare_visits(data: TransitData, scope: Scope, fares: DataFrame) -> DataFrame:
+    """Stop visits between the smallest and largest visit key of ``fares``, the fare rows of the
+    scope's window. The join on that key implies the range; stated as a filter, it spares the scan
+    all history before and after. A stream of fares has no bounds yet and reads all visits."""
+    if fares.isStreaming or data.stop_event.isStreaming:
+        return data.stop_event
+    low, high = data.fare_visit_range(scope.window, fares)
+    return data.stop_event.where(F.col("stop_event_key").between(low, high))
+
+
 def labelled_fares(data: TransitData, scope: Scope) -> DataFrame:
     """Fare rows with the fare date's labels, the operated record's route, and the visit's
     direction, trip, stop and wheelchair cycles.
@@ -178,7 +188,7 @@ def labelled_fares(data: TransitData, scope: Scope) -> DataFrame:
         report_routes(data, scope), "route_key"
     ).drop("route_key")
     visits = (
-        data.stop_event.select(
+        fare_visits(data, scope, fares).select(
             "stop_event_key", "pattern_key", "trip_name", "stop_code", "stop_name",
             "wheelchair_cycles",
         )

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from headway.config import FARE_CATEGORIES
+from headway.config import FARE_CATEGORIES, Scope
 from headway.functions.arithmetic import int_avg, pct
 from headway.functions.labels import is_early, is_late, is_on_time
 
@@ -41,13 +41,14 @@ def load_profile(median=exact_median) -> list[Column]:
     ]
 
 
-def band_counts(delta: str, early: str, on_time: str, late: str) -> list[Column]:
-    """Counts of rows whose deviation ``delta`` is early, on time and late; nulls count nowhere."""
+def band_counts(scope: Scope, delta: str, early: str, on_time: str, late: str) -> list[Column]:
+    """Counts of rows whose deviation ``delta`` is early, on time and late by the limits of
+    ``scope``; nulls count nowhere."""
     d = F.col(delta)
     return [
-        F.count_if(is_early(d)).alias(early),
-        F.count_if(is_on_time(d)).alias(on_time),
-        F.count_if(is_late(d)).alias(late),
+        F.count_if(is_early(d, scope.early)).alias(early),
+        F.count_if(is_on_time(d, scope.early, scope.late)).alias(on_time),
+        F.count_if(is_late(d, scope.late)).alias(late),
     ]
 
 

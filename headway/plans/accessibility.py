@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from headway.config import BICYCLE_FARE_TYPE, DEFAULT_SCOPE, Scope
 from headway.operators.facts import labelled_fares, labelled_visits
 from headway.plans.apc import ROUTE_GRAIN, STOP_GRAIN, TRIP_GRAIN
-from headway.plans.jobs import job
+from headway.plans.jobs import job, stored_job
 from headway.sources.tables import TransitData
 
 STOP_MONTH_GRAIN = ["month_number", "month_name", "stop_code", "stop_name"]
@@ -103,7 +103,7 @@ def accessibility_stop_per_event(
     return _with_total(groups, STOP_GRAIN)
 
 
-accessibility_stop_job = job(accessibility_stop)
+accessibility_stop_job = stored_job(accessibility_stop)
 accessibility_trip_job = job(accessibility_trip)
 accessibility_route_job = job(accessibility_route)
 accessibility_stop_month_job = job(accessibility_stop_month)

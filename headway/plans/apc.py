@@ -14,7 +14,7 @@ from headway.config import DEFAULT_SCOPE, MULTI_YEAR_SCOPE, Scope
 from headway.functions.arithmetic import int_avg
 from headway.operators.facts import STOP_FACTS_COLUMNS, labelled_visits
 from headway.operators.measures import approx_median, exact_median, load_profile
-from headway.plans.jobs import job
+from headway.plans.jobs import job, stored_job
 from headway.sources.tables import TransitData
 
 ROUTE_GRAIN = ["month_number", "month_name", "day_of_week", "route_short_name", "route_name", "direction"]
@@ -127,10 +127,10 @@ def busiest_stops(data: TransitData, scope: Scope = DEFAULT_SCOPE, top: int = 10
     )
 
 
-stop_facts_job = job(stop_facts)
-apc_route_job = job(apc_route)
-apc_trip_job = job(apc_trip)
-apc_stop_job = job(apc_stop)
+stop_facts_job = stored_job(stop_facts, by=("full_date",))
+apc_route_job = stored_job(apc_route)
+apc_trip_job = stored_job(apc_trip)
+apc_stop_job = stored_job(apc_stop)
 apc_stop_load_job = job(apc_stop_load)
 apc_route_by_year_job = job(apc_route_by_year)
 apc_route_approx_job = job(apc_route_approx)

@@ -70,4 +70,6 @@ WITH ff AS (
         AND d.route_short_name = o.route_short_name AND d.direction = o.direction AND d.trip = o.trip
     GROUP BY ALL
 )
-SELECT * FROM adb
+SELECT season_year, season_number, season, service_day_category, route_short_name, route_name,
+    direction, trip, total_fare_counts, fare_service_days, average_daily_boardings
+FROM adb

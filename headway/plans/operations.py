@@ -18,7 +18,7 @@ from headway.functions.labels import with_day_labels
 from headway.functions.time import time_of_day
 from headway.operators.facts import TRIP_FACTS_COLUMNS, revenue_trips, scheduled_revenue_work
 from headway.operators.measures import approx_median, exact_median
-from headway.plans.jobs import job
+from headway.plans.jobs import job, stored_job
 from headway.sources.tables import TransitData
 
 RUNTIME_KEYS = [
@@ -256,14 +256,14 @@ def service_day_calendar(data: TransitData) -> DataFrame:
     )
 
 
-trip_facts_job = job(trip_facts)
-runtime_trip_job = job(runtime_trip)
+trip_facts_job = stored_job(trip_facts, by=("full_date",))
+runtime_trip_job = stored_job(runtime_trip)
 runtime_service_day_job = job(runtime_service_day)
 runtime_trip_approx_job = job(runtime_trip_approx)
-runtime_rejects_job = job(runtime_rejects)
-revenue_hours_job = job(revenue_hours)
-revenue_miles_job = job(revenue_miles)
-mileage_rejects_job = job(mileage_rejects)
+runtime_rejects_job = stored_job(runtime_rejects)
+revenue_hours_job = stored_job(revenue_hours)
+revenue_miles_job = stored_job(revenue_miles)
+mileage_rejects_job = stored_job(mileage_rejects)
 revenue_hours_preview_job = job(revenue_hours_preview)
 revenue_miles_preview_job = job(revenue_miles_preview)
 missed_trips_job = job(missed_trips)

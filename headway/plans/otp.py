@@ -15,7 +15,7 @@ from headway.functions.arithmetic import int_avg
 from headway.functions.time import time_of_day
 from headway.operators.facts import DELTA_COLUMNS, punctuality_rows, visit_deltas
 from headway.operators.measures import band_counts, with_shares
-from headway.plans.jobs import job
+from headway.plans.jobs import job, stored_job
 from headway.sources.tables import TransitData
 
 OTP_TRIP_GRAIN = ["month_number", "month_name", "day_of_week", "route_short_name", "direction", "trip"]
@@ -72,11 +72,11 @@ def otp_stop(data: TransitData, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     return rows.groupBy(*grain).agg(*_deviation_measures())
 
 
-def _band_report(rows: DataFrame, grain: list[str]) -> DataFrame:
+def _band_report(rows: DataFrame, scope: Scope, grain: list[str]) -> DataFrame:
     counts = rows.groupBy(*grain).agg(
-        *band_counts("arrive_delta_seconds", "early_arrivals", "on_time_arrivals", "late_arrivals"),
+        *band_counts(scope, "arrive_delta_seconds", "early_arrivals", "on_time_arrivals", "late_arrivals"),
         *band_counts(
-            "depart_delta_seconds", "early_departures", "on_time_departures", "late_departures"
+            scope, "depart_delta_seconds", "early_departures", "on_time_departures", "late_departures"
         ),
         F.count(F.lit(1)).alias("total_stop_events"),
     )
@@ -98,22 +98,22 @@ def _band_report(rows: DataFrame, grain: list[str]) -> DataFrame:
 def otp_service_day(data: TransitData, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Early, on-time and late counts and shares per month, service day type, route, direction
     and trip. Shares are over all the group's visits, exactly rounded to one decimal."""
-    return _band_report(punctuality_rows(data, scope), SERVICE_DAY_GRAIN)
+    return _band_report(punctuality_rows(data, scope), scope, SERVICE_DAY_GRAIN)
 
 
 def otp_route(data: TransitData, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """otp_service_day without the trip; shares recomputed from the summed counts."""
-    return _band_report(punctuality_rows(data, scope), SERVICE_DAY_GRAIN[:-1])
+    return _band_report(punctuality_rows(data, scope), scope, SERVICE_DAY_GRAIN[:-1])
 
 
 def otp_service_day_by_year(data: TransitData, scope: Scope = MULTI_YEAR_SCOPE) -> DataFrame:
     """otp_service_day over a multi-year window, with the calendar year in the grain."""
-    return _band_report(punctuality_rows(data, scope), ["year", *SERVICE_DAY_GRAIN])
+    return _band_report(punctuality_rows(data, scope), scope, ["year", *SERVICE_DAY_GRAIN])
 
 
 stop_event_deltas_job = job(stop_event_deltas)
-otp_trip_job = job(otp_trip)
-otp_stop_job = job(otp_stop)
-otp_service_day_job = job(otp_service_day)
+otp_trip_job = stored_job(otp_trip)
+otp_stop_job = stored_job(otp_stop)
+otp_service_day_job = stored_job(otp_service_day)
 otp_route_job = job(otp_route)
 otp_service_day_by_year_job = job(otp_service_day_by_year)

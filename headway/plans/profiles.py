@@ -18,7 +18,7 @@ from headway.functions.arithmetic import pct, ratio_tenths
 from headway.functions.time import seconds_between
 from headway.operators.facts import labelled_fares, labelled_visits, passenger_fares
 from headway.operators.measures import align_left, band_counts, exact_median, with_shares
-from headway.plans.jobs import job
+from headway.plans.jobs import job, stored_job
 from headway.sources.tables import TransitData
 
 MONTH_GRAIN = [
@@ -77,7 +77,7 @@ def profile_fares(data: TransitData, scope: Scope, grain: list[str]) -> DataFram
 def _monthly(data: TransitData, scope: Scope, grain: list[str]) -> DataFrame:
     visits = profile_visits(data, scope).groupBy(*grain).agg(
         exact_median("passenger_load").alias("median_passenger_load"),
-        *band_counts("arrive_delta_seconds", "early_arrivals", "on_time_arrivals", "late_arrivals"),
+        *band_counts(scope, "arrive_delta_seconds", "early_arrivals", "on_time_arrivals", "late_arrivals"),
         F.count(F.lit(1)).alias("arrival_events"),
     )
     shared = with_shares(
@@ -177,7 +177,7 @@ def average_daily_boardings(data: TransitData, scope: Scope = SEASONAL_SCOPE) ->
         ),
         F.sum("daily_fare_counts").cast("long").alias("total_fare_counts"),
         F.count(F.lit(1)).alias("fare_service_days"),
-    ).select(*SEASON_GRAIN, "average_daily_boardings", "total_fare_counts", "fare_service_days")
+    ).select(*SEASON_GRAIN, "total_fare_counts", "fare_service_days", "average_daily_boardings")
 
 
 SEASONAL_BAND_SHARES = [
@@ -207,10 +207,10 @@ def route_profile_seasonal(data: TransitData, scope: Scope = SEASONAL_SCOPE) ->
     """
     visits = profile_visits(data, scope).groupBy(*SEASON_GRAIN).agg(
         exact_median("passenger_load").alias("median_passenger_load"),
-        *band_counts("arrive_delta_seconds", "early_arrivals", "on_time_arrivals", "late_arrivals"),
+        *band_counts(scope, "arrive_delta_seconds", "early_arrivals", "on_time_arrivals", "late_arrivals"),
         F.count(F.lit(1)).alias("total_arrival_events"),
         *band_counts(
-            "depart_delta_seconds", "early_departures", "on_time_departures", "late_departures"
+            scope, "depart_delta_seconds", "early_departures", "on_time_departures", "late_departures"
         ),
         F.count("depart_delta_seconds").alias("total_departure_events"),
     )
@@ -233,10 +233,10 @@ def route_profile_seasonal(data: TransitData, scope: Scope = SEASONAL_SCOPE) ->
     )
 
 
-route_profile_monthly_job = job(route_profile_monthly)
+route_profile_monthly_job = stored_job(route_profile_monthly)
 route_profile_monthly_by_year_job = job(route_profile_monthly_by_year)
 daily_fares_job = job(daily_fares)
 observed_service_days_job = job(observed_service_days)
 observed_service_days_approx_job = job(observed_service_days_approx)
 average_daily_boardings_job = job(average_daily_boardings)
-route_profile_seasonal_job = job(route_profile_seasonal)
+route_profile_seasonal_job = stored_job(route_profile_seasonal)

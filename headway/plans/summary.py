@@ -17,15 +17,19 @@ from headway.plans.jobs import job
 from headway.sources.tables import TransitData
 
 SUMMARY_GRAIN = ["month_number", "month_name", "route_short_name", "route_name"]
-PARTS = ["total_boards", "total_fare_counts", "revenue_minutes", "revenue_miles"]
+PARTS = {
+    "total_boards": "long",
+    "total_fare_counts": "long",
+    "revenue_minutes": "long",
+    "revenue_miles": "decimal(21,1)",
+}
 
 
 def _part(rows: DataFrame, name: str, value) -> DataFrame:
     agg = rows.groupBy(*SUMMARY_GRAIN).agg(value.alias(name))
     return agg.select(
         *SUMMARY_GRAIN,
-        *[F.col(p) if p == name else F.lit(None).cast(agg.schema[name].dataType).alias(p)
-          for p in PARTS],
+        *[(F.col(p) if p == name else F.lit(None)).cast(kind).alias(p) for p, kind in PARTS.items()],
     )
 
 

@@ -62,6 +62,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a single file, on any file system the session can reach."""
+    fs, hpath = _fs(spark, path)
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isFile())
+
+
 def partition_columns(spark: SparkSession, path: str) -> list[str]:
     """Names of the ``name=value`` folder levels under ``path`` (a Hive-style partitioned
     table), outermost first; empty for a file or an unpartitioned folder."""
@@ -83,7 +89,7 @@ def partition_columns(spark: SparkSession, path: str) -> list[str]:
 
 
 def complete_versions(spark: SparkSession, target: str) -> list[str]:
-    """Names of the complete version folders under ``target``, oldest first."""
+    """Names of the complete version folders under ``target``, in the order they were completed."""
     fs, root = _fs(spark, target)
     if not fs.exists(root):
         return []
@@ -91,14 +97,15 @@ def complete_versions(spark: SparkSession, target: str) -> list[str]:
     for status in fs.listStatus(root):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith(VERSION_PREFIX):
-            if fs.exists(status.getPath().suffix("/_SUCCESS")):
-                names.append(name)
-    return sorted(names)
+            mark = status.getPath().suffix("/_SUCCESS")
+            if fs.exists(mark):
+                names.append((fs.getFileStatus(mark).getModificationTime(), name))
+    return [name for _, name in sorted(names)]
 
 
 def new_version(tag: str | None = None) -> str:
-    """A version name that sorts after every earlier one: ``tag`` (zero-padded by the caller,
-    e.g. a stream batch id) or the current time, plus a random suffix per attempt."""
+    """A new version name: ``tag`` (e.g. a stream batch id) or the current time, plus a random
+    suffix per attempt. Versions count in the order they are completed, whatever their tags."""
     order = tag if tag is not None else f"{time.time_ns():020d}"
     return f"{VERSION_PREFIX}{order}-{uuid.uuid4().hex[:8]}"
 

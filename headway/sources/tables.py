@@ -6,6 +6,8 @@ and knows which reference tables are proven small enough to broadcast.
 
 from __future__ import annotations
 
+from copy import copy
+
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,31 +68,48 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     return df.select(*[f.name for f in declared.fields])
 
 
+class _StoredTables(dict):
+    """Tables by name that are opened on first use."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__()
+        self.spark, self.root = spark, root
+
+    def __missing__(self, name: str) -> DataFrame:
+        self[name] = read_table(self.spark, table_path(self.root, name, self.spark), name)
+        return self[name]
+
+    def __copy__(self) -> _StoredTables:
+        out = _StoredTables(self.spark, self.root)
+        out.update(self)
+        return out
+
+
 class TransitData:
     """The eleven tables a report reads, with size-checked broadcast of reference tables."""
 
     def __init__(self, spark: SparkSession, frames: dict[str, DataFrame]):
-        missing = set(TABLES) - set(frames)
+        missing = set() if isinstance(frames, _StoredTables) else set(TABLES) - set(frames)
         if missing:
             raise ValueError(f"missing tables: {sorted(missing)}")
         self.spark = spark
-        self._frames = dict(frames)
+        self._frames = copy(frames)
         self._small: dict[str, bool] = {}
         self._stored: dict[str, tuple[DataFrame, object]] = {}
         self._key_ranges: dict[object, tuple[int, int] | None] = {}
 
     @classmethod
     def load(cls, spark: SparkSession, root: str) -> TransitData:
-        """Load every table stored under ``root`` (one Parquet file or folder per table)."""
-        return cls(spark, {n: read_table(spark, table_path(root, n, spark), n) for n in TABLES})
+        """The tables stored under ``root`` (one Parquet file or folder per table), each opened
+        when it is first used."""
+        return cls(spark, _StoredTables(spark, root))
 
     def table(self, name: str) -> DataFrame:
         return self._frames[name]
 
     def __getattr__(self, name: str) -> DataFrame:
-        frames = self.__dict__.get("_frames", {})
-        if name in frames:
-            return frames[name]
+        if name in TABLES and "_frames" in self.__dict__:
+            return self._frames[name]
         raise AttributeError(name)
 
     def is_small(self, name: str) -> bool:
@@ -116,6 +135,14 @@ class TransitData:
             self._key_ranges[window] = None if row["lo"] is None else (row["lo"], row["hi"])
         return self._key_ranges[window]
 
+    def fare_visit_range(self, window, fares: DataFrame) -> tuple[int, int]:
+        """Smallest and largest ``stop_event_key`` of ``fares``, the fare rows in ``window``; one
+        scan of that column, computed once. An empty range (0, -1) when there are none."""
+        if ("fares", window) not in self._key_ranges:
+            row = fares.agg(F.min("stop_event_key"), F.max("stop_event_key")).first()
+            self._key_ranges["fares", window] = (0, -1) if row[0] is None else tuple(row)
+        return self._key_ranges["fares", window]
+
     def lookup(self, name: str, df: DataFrame | None = None) -> DataFrame:
         """A reference table (or a DataFrame derived from it by filters and projections) ready
         to join: broadcast when the table is proven small, otherwise left to the optimizer."""
@@ -124,12 +151,13 @@ class TransitData:
 
     def replace(self, **frames: DataFrame) -> TransitData:
         """A copy with some tables replaced, e.g. a deduplicated stop_event."""
-        merged = dict(self._frames)
+        merged = copy(self._frames)
         merged.update(frames)
         out = TransitData(self.spark, merged)
         out._small = {k: v for k, v in self._small.items() if k not in frames}
         if "calendar" not in frames:
-            out._key_ranges = self._key_ranges
+            kept = self._key_ranges.items()
+            out._key_ranges = {k: v for k, v in kept if "fare_event" not in frames or not isinstance(k, tuple)}
         return out
 
     def with_stored_facts(self, name: str, frame: DataFrame, scope: object) -> TransitData:
