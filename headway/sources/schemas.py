@@ -119,6 +119,12 @@ TABLES: dict[str, T.StructType] = {
     "fare_type": FARE_TYPE,
 }
 
+# Tables that single reports read; the others do without them.
+EXTRA_TABLES: dict[str, T.StructType] = {
+    "stop": _struct(("stop_key", _L), ("stop_code", _S), ("stop_name", _S)),
+    "visit_trip": _struct(("stop_event_key", _L), ("completed_key", _L)),
+}
+
 # Facts grow with the agency's history; reference tables have a fixed, small size.
 FACT_TABLES: tuple[str, ...] = ("stop_event", "fare_event", "scheduled_work", "completed_work")
 REFERENCE_TABLES: tuple[str, ...] = tuple(t for t in TABLES if t not in FACT_TABLES)

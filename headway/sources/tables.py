@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from headway.sources.schemas import REFERENCE_TABLES, TABLES, check_schema
+from headway.sources.schemas import EXTRA_TABLES, REFERENCE_TABLES, TABLES, check_schema
 from headway.sources.store import complete_versions, partition_columns, path_exists
 
 # A reference table is broadcast only after a bounded count proves it has at most this many rows;
@@ -45,7 +45,7 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     which the newest complete one is read. Only the declared columns are selected, in declared
     order, so extra stored columns are ignored and never reach a scan.
     """
-    declared = TABLES[name]
+    declared = (TABLES | EXTRA_TABLES)[name]
     versions = complete_versions(spark, path)
     if versions:
         # A curated table: written with the declared schema, its date folders hold one column.

@@ -9,7 +9,7 @@ from pathlib import Path
 
 import duckdb
 
-from headway.sources.schemas import TABLES
+from headway.sources.schemas import EXTRA_TABLES, TABLES
 from headway.sources.tables import table_path
 
 PACKAGE = Path(__file__).resolve().parent.parent / "headway"
@@ -23,7 +23,7 @@ def sql_for(name: str) -> str:
 def duckdb_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     try:
-        for name in TABLES:
+        for name in TABLES | EXTRA_TABLES:
             path = table_path(root, name)
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
         rel = con.execute(sql)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from headway.plans import accessibility, apc, fares, operations, otp, profiles, quality, summary
+from headway.plans import accessibility, apc, fares, operations, otp, profiles, quality, service, summary
 from headway.sources import ingest
 
 ORACLE_REPORTS = {
@@ -44,6 +44,8 @@ ORACLE_REPORTS = {
     "accessibility_route": accessibility.accessibility_route_job,
     "accessibility_stop_month": accessibility.accessibility_stop_month_job,
     "accessibility_stop_per_event": accessibility.accessibility_stop_per_event_job,
+    "dwell_time_stop": service.dwell_time_stop_job,
+    "headway_regularity": service.headway_regularity_job,
     "route_month_summary": summary.route_month_summary_job,
     "stop_event_deltas": otp.stop_event_deltas_job,
     "otp_trip": otp.otp_trip_job,

@@ -5,7 +5,9 @@ from __future__ import annotations
 
 import datetime as dt
 
-from headway.plans import accessibility, fares, operations, profiles
+from headway.config import Scope
+from headway.plans import accessibility, fares, operations, otp, profiles
+from headway.sources.tables import TransitData
 from tests.tiny import completed, date_key, scheduled, tiny_data, visit
 
 TUESDAY = dt.date(2026, 5, 5)
@@ -188,3 +190,17 @@ def test_no_departures(spark):
     assert row["on_time_arrivals"] == 4
     assert (row["total_departure_events"], row["on_time_departures"]) == (0, 0)
     assert row["pct_departure_on_time"] is None
+
+
+def test_punctuality_limits_are_arguments(spark, sf0001):
+    """With no visit early nor late every share on time is 100."""
+    data = TransitData.load(spark, sf0001)
+    wide = otp.otp_route(data, Scope(early=-(10**7), late=10**7))
+    assert wide.where("on_time_arrivals <> total_stop_events").count() == 0
+    assert otp.otp_route(data).where("early_arrivals + late_arrivals > 0").count() > 0
+
+
+def test_fares_bound_the_visits_that_are_read(spark, sf0001):
+    data = TransitData.load(spark, sf0001)
+    plan = fares.labelled_fares(data, Scope())._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(stop_event_key" in plan
