@@ -14,7 +14,7 @@ import numpy as np
 
 BLOCK = 16
 WIDTH = 16
-CLASSES = 64
+CLASSES = 128
 #: The score of a place that is not attended to; no other is larger than its opposite.
 MASKED = -40
 
@@ -125,7 +125,7 @@ def _token_classes(ids: np.ndarray, size: int, rng: np.random.Generator) -> np.n
     return classes
 
 
-def train_attention(ids: np.ndarray, offsets: np.ndarray, end: int, passes: int = 2, batch: int = 128, rate: float = 0.01) -> AttentionModel:
+def train_attention(ids: np.ndarray, offsets: np.ndarray, end: int, passes: int = 3, batch: int = 128, rate: float = 0.01) -> AttentionModel:
     """A model of texts laid out as in `log10_probabilities`, by Adam on the cross-entropy of the next class."""
     rng = np.random.default_rng(11)
     size = end + 1

@@ -1,9 +1,10 @@
 """Language-model scores of texts: how likely each one is, under word counts and under a self-attention model.
 
 Tokens are words (runs of anything but ASCII white space, lower-cased in A-Z) and one end per text. The base model
-has a word's share of the learning texts, smoothed by one. The other model spells words with subword ids, which a
-small causal attention model predicts (see `attention`). Words that were learned also have BASE_PART of their base
-probability, so that only new ones depend on their spelling alone.
+has a word's share of the learning texts, smoothed by one. The other model reads the text as subword ids: a small
+causal attention model (see `attention`) says from what comes before which class of subword begins the next word, and
+a learned word has its share of all learning tokens that begin with that class. A new word is spelled out, subword by
+subword. New words have as much of the probability as words that occur once have of the learning texts.
 
 The counts cover all learning texts, however many words they have: texts are dealt into chunks, each chunk asks for
 the counts of its own words, and nothing is gathered but those answers. The attention model is fitted on the driver
@@ -21,16 +22,14 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from headway.llm.attention import AttentionModel, log10_probabilities, train_attention
+from headway.llm.attention import CLASSES, AttentionModel, log10_probabilities, train_attention
 from headway.llm.buffers import LOWER, utf8, word_hashes, words
 from headway.llm.language_id import in_fold
 from headway.llm.shared import lowest, written
 
 CHUNK = 16 << 20
 #: Texts that the attention model is fitted on at most, those whose keys hash lowest, and their greatest length.
-SAMPLE, SAMPLE_BYTES = 300, 1 << 16
-#: The base model's part in a word's probability; the rest is left to the spelling, also of words not learned.
-BASE_PART = 0.8
+SAMPLE, SAMPLE_BYTES = 600, 1 << 16
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 #: How the vocabulary splits a text before it merges bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -63,14 +62,18 @@ def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(int(sizes.sum())) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
 
 
+def _lowered(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
+    low = LOWER[data].tobytes()
+    return [low[a:b] for a, b in zip(starts.tolist(), ends.tolist())]
+
+
 def _tokens(texts: pa.Array, subwords: Subwords) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Distinct word hashes; each text's tokens as places in them (one past them for the end) and their borders; and
     the subword ids of all tokens with their borders."""
     offsets, data = utf8(texts)
     starts, ends, borders = words(offsets, data)
     distinct, first, place = np.unique(word_hashes(data, starts, ends), return_index=True, return_inverse=True)
-    low = LOWER[data].tobytes()
-    ids, cuts = subwords.spell([low[a:b] for a, b in zip(starts[first].tolist(), ends[first].tolist())])
+    ids, cuts = subwords.spell(_lowered(data, starts[first], ends[first]))
     ids, cuts = np.append(ids, subwords.end).astype(np.int32), np.append(cuts, len(ids) + 1)
     tokens = np.insert(place, borders[1:], len(distinct))
     sizes = np.diff(cuts)[tokens]
@@ -92,6 +95,7 @@ def score_texts(docs: DataFrame, learn: str, subwords: Subwords, key: str = "doc
     `n_known` counts the tokens that occur in the learning texts.
     """
     model = fit_model(docs.where(learn), subwords, key, text)
+    sent = docs.sparkSession.sparkContext.broadcast((model, subwords))
     texts = docs.select(F.col(key).alias("id"), F.coalesce(learn, F.lit(False)).alias("learn"), F.coalesce(text, F.lit("")).alias("text"))
     size, ends = texts.agg(F.sum(F.octet_length("text")), F.count_if("learn")).first()
     chunks = 1 + (size or 0) // CHUNK
@@ -100,18 +104,21 @@ def score_texts(docs: DataFrame, learn: str, subwords: Subwords, key: str = "doc
     def count(table: pa.Table) -> pa.Table:
         offsets, data = utf8(table.column("text").combine_chunks())
         starts, stops, borders = words(offsets, data)
-        distinct, place = np.unique(word_hashes(data, starts, stops), return_inverse=True)
+        distinct, first, place = np.unique(word_hashes(data, starts, stops), return_index=True, return_inverse=True)
+        model, subwords = sent.value
+        ids, cuts = subwords.spell(_lowered(data, starts[first], stops[first]))
         learned = np.repeat(table.column("learn").to_numpy(), np.diff(borders))
         counts = np.bincount(place[learned], minlength=len(distinct))
-        return pa.table({"chunk": np.full(len(distinct), table.column("chunk")[0].as_py()), "word": distinct.view(np.int64), "n": counts})
+        return pa.table({"chunk": np.full(len(distinct), table.column("chunk")[0].as_py()), "word": distinct.view(np.int64), "class": model.classes[ids[cuts[:-1]]], "n": counts})
 
     everywhere = Window.partitionBy("word")
-    counted = texts.select("chunk", "learn", "text").groupBy("chunk").applyInArrow(count, "chunk long, word long, n long")
-    counted = counted.select("chunk", "word", "n", F.sum("n").over(everywhere).alias("c"), (F.min("chunk").over(everywhere) == F.col("chunk")).alias("once"))
+    counted = texts.select("chunk", "learn", "text").groupBy("chunk").applyInArrow(count, "chunk long, word long, class int, n long")
+    counted = counted.select("chunk", "word", "class", "n", F.sum("n").over(everywhere).alias("c"), (F.min("chunk").over(everywhere) == F.col("chunk")).alias("once"))
     counted = written(counted.where("c > 0"), "word-counts")
-    total, kinds = counted.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if("once")).first()
-    total, kinds = total + ends, kinds + (ends > 0)
-    sent = docs.sparkSession.sparkContext.broadcast((model, subwords))
+    totals = counted.groupBy("class").agg(F.sum("n").alias("n"), F.count_if("once").alias("kinds"), F.count_if(F.col("c") == 1).alias("single")).collect()
+    of_class = np.bincount([model.classes[subwords.end], *(r["class"] for r in totals)], [ends, *(r["n"] for r in totals)], CLASSES)
+    total, kinds = ends + sum(r["n"] for r in totals), (ends > 0) + sum(r["kinds"] for r in totals)
+    new = (1 + sum(r["single"] for r in totals)) / (2 + total)
 
     def score(table: pa.Table, counts: pa.Table) -> pa.Table:
         model, subwords = sent.value
@@ -122,9 +129,11 @@ def score_texts(docs: DataFrame, learn: str, subwords: Subwords, key: str = "doc
         seen[-1] = ends
         seen[np.searchsorted(distinct, counts.column("word").to_numpy().view(np.uint64))] = counts.column("c").to_numpy()
         base = np.log10((seen + 1) / (total + kinds + 1))
-        spelled = np.add.reduceat(log10_probabilities(model, ids, cuts[borders], subwords.end), cuts[:-1], dtype=np.float64)
-        known = np.where(seen > 0, base + np.log10(BASE_PART), -np.inf)[tokens]
-        spelled += np.log10(1 - BASE_PART)
+        each = log10_probabilities(model, ids, cuts[borders], subwords.end)
+        spelled = np.add.reduceat(each, cuts[:-1], dtype=np.float64) + np.log10(new)
+        begin = ids[cuts[:-1]]
+        share = seen[tokens] / np.maximum(of_class[model.classes[begin]], 1)
+        known = np.log10(share, out=np.full(len(share), -np.inf), where=share > 0) + each[cuts[:-1]] - model.within[begin] + np.log10(1 - new)
         high = np.maximum(known, spelled)
         both = high + np.log10(10 ** (known - high) + 10 ** (spelled - high))
         sums = [np.add.reduceat(x, borders[:-1]) for x in ((seen > 0)[tokens].astype(np.int64), base[tokens], both)]
