@@ -24,16 +24,23 @@ def int_avg(col: Column | str) -> Column:
     return F.when(n > 0, _div(F.sum(c).cast("long"), n))
 
 
-def ratio_tenths(num: Column, den: Column) -> Column:
-    """``num / den`` rounded exactly to one decimal, halves away from zero, as a double.
+def ratio_whole(num: Column, den: Column) -> Column:
+    """``num / den`` rounded exactly to a whole number, halves away from zero.
 
     Both arguments are integers. Null when ``den`` is zero or either is null.
     """
     n = num.cast("long")
     d = den.cast("long")
-    tenths = _div(F.abs(n) * 20 + F.abs(d), F.abs(d) * 2)
-    signed = F.when((n < 0) != (d < 0), -tenths).otherwise(tenths)
-    return F.when(d != 0, signed.cast("double") / 10.0)
+    whole = _div(F.abs(n) * 2 + F.abs(d), F.abs(d) * 2)
+    return F.when(d != 0, F.when((n < 0) != (d < 0), -whole).otherwise(whole))
+
+
+def ratio_tenths(num: Column, den: Column) -> Column:
+    """``num / den`` rounded exactly to one decimal, halves away from zero, as a double.
+
+    Both arguments are integers. Null when ``den`` is zero or either is null.
+    """
+    return ratio_whole(num.cast("long") * 10, den).cast("double") / 10.0
 
 
 def pct(count: Column, total: Column) -> Column:

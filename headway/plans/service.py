@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from headway.config import DEFAULT_SCOPE, Scope
 from headway.functions.arithmetic import int_avg, pct
 from headway.functions.time import seconds_between
+from headway.operators.facts import revenue_trips
 from headway.operators.measures import exact_median
 from headway.plans.apc import stop_facts
 from headway.plans.jobs import job
 from headway.plans.operations import trip_facts
+from headway.plans.quality import stop_event_dedup
 from headway.sources.tables import TransitData
 
 DWELL_GRAIN = ["month_number", "month_name", "route_short_name", "route_name", "direction", "trip", "stop_code"]
@@ -79,5 +81,48 @@ def headway_regularity(data: TransitData, scope: Scope = DEFAULT_SCOPE) -> DataF
     return routes.withColumn("pct_bunched", pct(F.col("bunched_gaps"), F.col("gap_count")))
 
 
+def segment_runtimes(data: TransitData, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Actual against scheduled seconds from departure at a time point to arrival at the pattern's
+    next one, per month, service day type, route and direction: exact medians, and the 85th
+    percentile that schedules are set by.
+
+    Each visit to the first point is paired with each of the same trip to the second; pairs that
+    lack one of the four times are left out, as are repeated recordings.
+    """
+    grain = [*ROUTE_GRAIN[:2], "service_day_category", *ROUTE_GRAIN[2:], "direction", "from_stop_code", "to_stop_code"]
+    following = Window.partitionBy("pattern_key").orderBy("point_sequence", "pattern_point_key")
+    points = data.pattern_point.where("is_time_point")
+    segments = points.select(
+        "pattern_point_key",
+        F.col("stop_code").alias("from_stop_code"),
+        F.lead("pattern_point_key").over(following).alias("to_point"),
+        F.lead("stop_code").over(following).alias("to_stop_code"),
+    ).where("to_point is not null")
+    times = ["scheduled_arrive", "actual_arrive", "scheduled_depart", "actual_depart"]
+    timed = data.lookup("pattern_point", points.select("pattern_point_key"))
+    visits = stop_event_dedup(data).where("in_between <> 1").select("stop_event_key", "pattern_point_key", *times)
+    visits = visits.join(timed, "pattern_point_key").join(data.table("visit_trip"), "stop_event_key")
+    left = visits.where("scheduled_depart is not null and actual_depart is not null")
+    left = left.join(data.lookup("pattern_point", segments), "pattern_point_key").select(
+        "completed_key", "to_point", "from_stop_code", "to_stop_code", "scheduled_depart", "actual_depart"
+    )
+    reached = visits.where("scheduled_arrive is not null and actual_arrive is not null").select(
+        "completed_key", F.col("pattern_point_key").alias("to_point"), "scheduled_arrive", "actual_arrive"
+    )
+    trips = revenue_trips(data, scope).withColumnRenamed("direction_completed", "direction")
+    runs = left.join(reached, ["completed_key", "to_point"]).join(trips.select("completed_key", *grain[:-2]), "completed_key")
+    rows = runs.select(
+        *grain,
+        *[seconds_between(F.col(f"{k}_depart"), F.col(f"{k}_arrive")).alias(k) for k in ("scheduled", "actual")],
+    )
+    return rows.groupBy(*grain).agg(
+        exact_median("scheduled").alias("median_scheduled_seconds"),
+        exact_median("actual").alias("median_actual_seconds"),
+        F.percentile("actual", F.lit(0.85)).alias("p85_actual_seconds"),
+        F.count(F.lit(1)).alias("observation_count"),
+    )
+
+
 dwell_time_stop_job = job(dwell_time_stop)
 headway_regularity_job = job(headway_regularity)
+segment_runtimes_job = job(segment_runtimes)

@@ -123,6 +123,7 @@ TABLES: dict[str, T.StructType] = {
 EXTRA_TABLES: dict[str, T.StructType] = {
     "stop": _struct(("stop_key", _L), ("stop_code", _S), ("stop_name", _S)),
     "visit_trip": _struct(("stop_event_key", _L), ("completed_key", _L)),
+    "trip_vehicle": _struct(("completed_key", _L), ("vehicle_type", _S), ("seat_count", _I)),
 }
 
 # Facts grow with the agency's history; reference tables have a fixed, small size.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from headway.plans import accessibility, apc, fares, operations, otp, profiles, quality, service, summary
+from headway.plans import accessibility, apc, fares, loads, operations, otp, profiles, quality, service, summary
 from headway.sources import ingest
 
 ORACLE_REPORTS = {
@@ -46,6 +46,9 @@ ORACLE_REPORTS = {
     "accessibility_stop_per_event": accessibility.accessibility_stop_per_event_job,
     "dwell_time_stop": service.dwell_time_stop_job,
     "headway_regularity": service.headway_regularity_job,
+    "segment_runtimes": service.segment_runtimes_job,
+    "load_factor_peak": loads.load_factor_peak_job,
+    "estimated_boardings": loads.estimated_boardings_job,
     "route_month_summary": summary.route_month_summary_job,
     "stop_event_deltas": otp.stop_event_deltas_job,
     "otp_trip": otp.otp_trip_job,
