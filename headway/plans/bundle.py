@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from headway.config import MULTI_YEAR_WINDOW, REPORT_YEAR, SEASONAL_WINDOW, Scope
 from headway.operators.facts import SHARED_FACTS
-from headway.plans import accessibility, apc, fares, operations, otp, profiles, quality, summary
+from headway.plans import accessibility, apc, fares, loads, operations, otp, profiles, quality, service, summary
 from headway.sources.store import job_dir, latest, publish
 from headway.sources.tables import TransitData
 
@@ -76,11 +76,17 @@ BATCH_REPORTS: dict[str, Callable[[TransitData], DataFrame]] = {
     "accessibility_route": accessibility.accessibility_route,
     "accessibility_stop_month": accessibility.accessibility_stop_month,
     "accessibility_stop_per_event": accessibility.accessibility_stop_per_event,
+    "dwell_time_stop": service.dwell_time_stop,
+    "headway_regularity": service.headway_regularity,
+    "segment_runtimes": service.segment_runtimes,
+    "load_factor_peak": lambda data: loads.load_factor_peak(loads.trip_loads(data)),
+    "estimated_boardings": loads.estimated_boardings,
     "route_month_summary": summary.route_month_summary,
     "table_validation": quality.table_validation,
     "null_profile": quality.null_profile,
     "orphan_references": quality.orphan_references,
     "duplicate_stop_visits": quality.duplicate_stop_visits,
+    "stop_event_dedup": quality.stop_event_dedup,
     "fare_event_dedup": quality.fare_event_dedup,
     "label_mismatches": quality.label_mismatches,
 }

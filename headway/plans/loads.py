@@ -45,7 +45,8 @@ def load_factor_peak(trips: DataFrame, crowded_above: float = CROWDED_ABOVE) ->
         F.count(F.lit(1)).alias("counted_trips"),
         int_avg("peak_load").alias("average_peak_load"),
         F.max("peak_load").alias("maximum_peak_load"),
-        F.avg("load_factor").alias("average_load_factor"),
+        # Sums of decimals, unlike those of doubles, do not depend on the order of the rows.
+        F.avg(F.col("load_factor").cast("decimal(28,18)")).cast("double").alias("average_load_factor"),
         F.max("load_factor").alias("maximum_load_factor"),
         F.count_if(F.col("load_factor") > crowded_above).alias("crowded_trips"),
     )
