@@ -64,7 +64,7 @@ def _distance_bias(w: dict[str, np.ndarray]) -> np.ndarray:
 def _forward(w: dict[str, np.ndarray], inputs: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, ...]:
     """Token vectors, queries, keys, values, attention and the states that predict the next class."""
     x = w["token"][inputs]
-    q, k, v = (x @ w[name] for name in ("query", "key", "value"))
+    q, k, v = ((x.reshape(-1, WIDTH) @ w[name]).reshape(x.shape) for name in ("query", "key", "value"))
     keys, values = _before(k), _before(v)
     scores = q @ keys.transpose(0, 2, 1)
     scores += _distance_bias(w)
@@ -103,41 +103,69 @@ def log10_probabilities(model: AttentionModel, ids: np.ndarray, offsets: np.ndar
     return np.concatenate(found) if found else np.zeros(0, np.float32)
 
 
-def _token_classes(ids: np.ndarray, size: int, rng: np.random.Generator) -> np.ndarray:
+def _numbered(ids: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens that occur, and each token's place in them."""
+    seen = np.flatnonzero(np.bincount(ids, minlength=end + 1))
+    places = np.zeros(end + 1, dtype=np.int64)
+    places[seen] = np.arange(len(seen))
+    return seen, places[ids]
+
+
+def neighbour_signs(size: int) -> np.ndarray:
+    """Random whole numbers for each token, so that their sums do not depend on an order."""
+    return np.rint(np.random.default_rng(7).standard_normal((size, 24)) * 1024).astype(np.int64)
+
+
+def neighbour_sums(ids: np.ndarray, end: int, signs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens of texts that `end` closes, and for each its count and the sums of `signs` of the tokens before and
+    after it. The sums of all parts of a corpus add up to those of the whole."""
+    seen, place = _numbered(np.append(end, ids), end)
+    pairs, counts = np.unique(place[:-1] * len(seen) + place[1:], return_counts=True)
+    first, second = pairs // len(seen), pairs % len(seen)
+    own = signs[seen]
+    sums = [np.bincount(second, counts, len(seen))]
+    sums += [np.bincount(second, counts * own[first, c], len(seen)) for c in range(own.shape[1])]
+    sums += [np.bincount(first, counts * own[second, c], len(seen)) for c in range(own.shape[1])]
+    return seen, np.stack(sums, axis=1).astype(np.int64)
+
+
+def _token_classes(counts: np.ndarray, profile: np.ndarray) -> np.ndarray:
     """Classes of tokens with like neighbours, by k-means on random projections; unseen tokens are spread evenly."""
-    counts = np.bincount(ids, minlength=size)
-    signs = rng.standard_normal((size, 24)).astype(np.float32)
-    profile = np.zeros((size, 48), dtype=np.float32)
-    for column in range(24):
-        profile[:, column] = np.bincount(ids[1:], signs[ids[:-1], column], size)
-        profile[:, 24 + column] = np.bincount(ids[:-1], signs[ids[1:], column], size)
     seen = np.flatnonzero(counts)
-    rows = profile[seen] / np.maximum(counts[seen], 1)[:, None] ** 0.75
-    common = seen[np.argsort(-counts[seen], kind="stable")][:CLASSES]
-    centres = profile[common] / np.maximum(counts[common], 1)[:, None] ** 0.75
+    rows = (profile[seen] / 1024 / np.maximum(counts[seen], 1)[:, None] ** 0.75).astype(np.float32)
+    centres = rows[np.argsort(-counts[seen], kind="stable")][:CLASSES]
     for _ in range(8):
         nearest = (np.square(centres).sum(axis=1) - 2 * rows @ centres.T).argmin(axis=1)
         sums = np.stack([np.bincount(nearest, rows[:, c], len(centres)) for c in range(rows.shape[1])], axis=1)
         sizes = np.bincount(nearest, minlength=len(centres))
         centres = np.where(sizes[:, None] > 0, sums / np.maximum(sizes, 1)[:, None], centres).astype(np.float32)
-    classes = np.arange(size) % CLASSES
+    classes = np.arange(len(counts)) % CLASSES
     classes[seen] = nearest
     return classes
 
 
-def train_attention(ids: np.ndarray, offsets: np.ndarray, end: int, passes: int = 3, batch: int = 128, rate: float = 0.01) -> AttentionModel:
-    """A model of texts laid out as in `log10_probabilities`, by Adam on the cross-entropy of the next class."""
+def untrained(sums: np.ndarray) -> AttentionModel:
+    """A model with the classes and shares that follow from every token's `neighbour_sums`, and random weights."""
     rng = np.random.default_rng(11)
-    size = end + 1
-    classes = _token_classes(ids, size, rng)
-    share = np.bincount(ids, minlength=size) + 0.02
+    counts, size = sums[:, 0], len(sums)
+    classes = _token_classes(counts, sums[:, 1:])
+    share = counts + 0.02
     within = np.log10(share / np.bincount(classes, share, CLASSES)[classes]).astype(np.float32)
-    frequency = np.bincount(classes[ids], minlength=CLASSES) + 1.0
+    frequency = np.bincount(classes, counts, CLASSES) + 1.0
     w = {"token": rng.standard_normal((size, WIDTH)) * 0.3, "distance": np.zeros(2 * BLOCK), "output": rng.standard_normal((WIDTH, CLASSES)) * 0.1, "bias": np.log(frequency / frequency.sum())}
     w |= {name: rng.standard_normal((WIDTH, WIDTH)) * 0.2 for name in ("query", "key", "value")}
-    w = {name: value.astype(np.float32) for name, value in w.items()}
+    return AttentionModel({name: value.astype(np.float32) for name, value in w.items()}, classes.astype(np.int32), within)
+
+
+def train(model: AttentionModel, ids: np.ndarray, offsets: np.ndarray, end: int, passes: int, rate: float, batch: int = 128) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+    """Weights after `passes` over texts laid out as in `log10_probabilities`, by Adam on the cross-entropy of the next
+    class. Of the token vectors only those of the returned tokens, the ones that occur, are given."""
+    rng = np.random.default_rng(12)
+    seen, place = _numbered(np.append(ids, end), end)
+    classes = model.classes[seen]
+    w = {name: value.copy() for name, value in (model.weights | {"token": model.weights["token"][seen]}).items()}
     mean, square = ({name: np.zeros_like(value) for name, value in w.items()} for _ in range(2))
-    inputs, targets, used, begins = _laid_out(ids, offsets, end)
+    inputs, targets, used, begins = _laid_out(place[:-1], offsets, int(place[-1]))
     steps = passes * -(-len(inputs) // batch)
     done = 0
     for _ in range(passes):
@@ -150,17 +178,18 @@ def train_attention(ids: np.ndarray, offsets: np.ndarray, end: int, passes: int
                 mean[name] += 0.1 * (grad - mean[name])
                 square[name] += 0.01 * (grad * grad - square[name])
                 w[name] -= (now * (mean[name] / (1 - 0.9**done)) / (np.sqrt(square[name] / (1 - 0.99**done)) + 1e-8)).astype(np.float32)
-    return AttentionModel(w, classes.astype(np.int32), within)
+    return seen, w
 
 
 def _gradients(w: dict[str, np.ndarray], inputs: np.ndarray, targets: np.ndarray, used: np.ndarray, begins: np.ndarray) -> dict[str, np.ndarray]:
     """The gradient of the mean cross-entropy by every weight."""
     x, q, keys, values, attention, state = _forward(w, inputs, begins)
-    logits = state @ w["output"] + w["bias"]
-    wrong = np.exp(logits - logits.max(axis=2, keepdims=True))
-    wrong /= wrong.sum(axis=2, keepdims=True)
-    np.put_along_axis(wrong, targets[..., None], np.take_along_axis(wrong, targets[..., None], 2) - 1, 2)
-    wrong *= used[..., None] / max(1, used.sum())
+    wrong = state.reshape(-1, WIDTH) @ w["output"]
+    wrong += w["bias"]
+    np.exp(wrong, out=wrong)
+    share = (used.ravel() / np.float32(max(1, used.sum()))).astype(np.float32)
+    wrong *= (share / (wrong @ np.ones(CLASSES, np.float32)))[:, None]
+    wrong[np.arange(len(wrong)), targets.ravel()] -= share
 
     def outer(a: np.ndarray, b: np.ndarray) -> np.ndarray:
         return a.reshape(-1, a.shape[-1]).T @ b.reshape(-1, b.shape[-1])
@@ -170,11 +199,11 @@ def _gradients(w: dict[str, np.ndarray], inputs: np.ndarray, targets: np.ndarray
         own[:-1] += both[1:, :BLOCK]
         return own
 
-    d_state = wrong @ w["output"].T
+    d_state = (wrong @ w["output"].T).reshape(state.shape)
     d_attention = d_state @ values.transpose(0, 2, 1)
     d_scores = attention * (d_attention - (attention * d_attention).sum(axis=2, keepdims=True))
     d_q, d_k, d_v = d_scores @ keys, folded(d_scores.transpose(0, 2, 1) @ q), folded(attention.transpose(0, 2, 1) @ d_state)
     d_x = d_state + d_q @ w["query"].T + d_k @ w["key"].T + d_v @ w["value"].T
     token = np.stack([np.bincount(inputs.ravel(), d_x[..., c].ravel(), len(w["token"])) for c in range(WIDTH)], axis=1)
     distance = np.bincount(np.maximum(_DISTANCE, 0).ravel(), np.where(_DISTANCE >= 0, d_scores.sum(axis=0), 0).ravel(), 2 * BLOCK)
-    return {"token": token, "distance": distance, "output": outer(state, wrong), "bias": wrong.sum(axis=(0, 1)), "query": outer(x, d_q), "key": outer(x, d_k), "value": outer(x, d_v)}
+    return {"token": token, "distance": distance, "output": outer(state, wrong), "bias": np.ones(len(wrong), np.float32) @ wrong, "query": outer(x, d_q), "key": outer(x, d_k), "value": outer(x, d_v)}

@@ -7,14 +7,16 @@ a learned word has its share of all learning tokens that begin with that class.
 subword. New words have as much of the probability as words that occur once have of the learning texts.
 
 The counts cover all learning texts, however many words they have: texts are dealt into chunks, each chunk asks for
-the counts of its own words, and nothing is gathered but those answers. The attention model is fitted on the driver
-on SAMPLE texts of at most SAMPLE_BYTES.
+the counts of its own words, and nothing is gathered but those answers. The attention model learns from all of them too: its classes come from sums
+over the texts' subwords, and its weights from training on one part of the texts, then on all others side by side,
+whose weights are averaged. Each part is trained on where it lies, and only sums by token reach the driver.
 """
 
 from __future__ import annotations
 
 import base64
 import os
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,14 +24,16 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from headway.llm.attention import CLASSES, AttentionModel, log10_probabilities, train_attention
+from headway.llm.attention import CLASSES, WIDTH, AttentionModel, log10_probabilities, neighbour_signs, neighbour_sums, train, untrained
 from headway.llm.buffers import LOWER, utf8, word_hashes, words
 from headway.llm.language_id import in_fold
-from headway.llm.shared import lowest, written
+from headway.llm.shared import written
 
-CHUNK = 16 << 20
-#: Texts that the attention model is fitted on at most, those whose keys hash lowest, and their greatest length.
-SAMPLE, SAMPLE_BYTES = 600, 1 << 16
+CHUNK = 8 << 20
+#: Passes over the first part of the texts, from random weights, and the rates of learning there and in the others.
+PASSES, RATES = 3, (0.01, 0.003)
+#: Weights are summed as whole multiples of 1 / STEPS, so that their sum does not depend on an order.
+STEPS = 1 << 12
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 #: How the vocabulary splits a text before it merges bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -80,12 +84,72 @@ def _tokens(texts: pa.Array, subwords: Subwords) -> tuple[np.ndarray, np.ndarray
     return distinct, tokens, borders + np.arange(len(borders)), ids[_ranges(cuts[tokens], sizes)], np.concatenate(([0], np.cumsum(sizes)))
 
 
-def fit_model(learning: DataFrame, subwords: Subwords, key: str = "doc_id", text: str = "text") -> AttentionModel:
-    """An attention model of a bounded sample of the texts; of none, it is a model of empty texts."""
-    rows = learning.select(F.xxhash64(key).alias("turn"), F.coalesce(text, F.lit("")).alias("text")).where(F.octet_length("text") <= SAMPLE_BYTES)
-    sample = sorted(tuple(r) for r in lowest(rows, "turn", SAMPLE).limit(SAMPLE).collect()) or [(0, "")]
-    _, _, borders, ids, cuts = _tokens(pa.array([text for _, text in sample]), subwords)
-    return train_attention(ids, cuts[borders], subwords.end)
+def _summed(parts: DataFrame, sums: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]], shape: tuple[int, int]) -> np.ndarray:
+    """An array of `shape` that adds up what `sums` gives for each part's subwords and borders: places and their rows."""
+    names = [f"v{i}" for i in range(shape[1])]
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for ids, borders in zip(batch.column("ids"), batch.column("borders")):
+                places, values = sums(np.frombuffer(ids.as_buffer(), np.int32), np.frombuffer(borders.as_buffer(), np.int64))
+                yield pa.RecordBatch.from_arrays([pa.array(places), *map(pa.array, values.T)], ["place", *names])
+
+    found = parts.select("ids", "borders").mapInArrow(rows, ", ".join(f"{name} long" for name in ("place", *names)))
+    table = found.groupBy("place").agg(*(F.sum(name).alias(name) for name in names)).toArrow()
+    total = np.zeros(shape, dtype=np.int64)
+    total[table.column("place").to_numpy()] = np.stack([table.column(name).to_numpy() for name in names], axis=1)
+    return total
+
+
+def fit_model(learning: DataFrame, subwords: Subwords, key: str = "doc_id", text: str = "text", part: int = CHUNK) -> AttentionModel:
+    """An attention model of all the texts, in parts of about `part` bytes; of none, it is a model of empty texts."""
+    spark, end = learning.sparkSession, subwords.end
+    sent = spark.sparkContext.broadcast(subwords)
+    texts = learning.select(F.xxhash64(key, text).alias("turn"), F.coalesce(text, F.lit("")).alias("text"))
+    count = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // part
+
+    def spelled(table: pa.Table) -> pa.Table:
+        number = table.column("part")[:1]
+        table = table.sort_by([("turn", "ascending"), ("text", "ascending")])
+        _, _, borders, ids, cuts = _tokens(table.column("text").combine_chunks(), sent.value)
+        return pa.table({"part": number, "ids": pa.array([ids.tobytes()], pa.binary()), "borders": pa.array([cuts[borders].tobytes()], pa.binary())})
+
+    parts = texts.withColumn("part", F.pmod("turn", F.lit(count))).groupBy("part").applyInArrow(spelled, "part long, ids binary, borders binary")
+    parts = written(parts, "subwords")
+    signs = neighbour_signs(end + 1)
+    model = untrained(_summed(parts, lambda ids, _: neighbour_sums(ids, end, signs), (end + 1, 1 + 2 * signs.shape[1])))
+    first = parts.agg(F.min("part")).first()[0]
+    model = _trained(model, parts.where(F.col("part") == first), end, PASSES, RATES[0])
+    return _trained(model, parts.where(F.col("part") > first), end, 1, RATES[1])
+
+
+def _trained(model: AttentionModel, parts: DataFrame, end: int, passes: int, rate: float) -> AttentionModel:
+    """The model with the mean of the weights that training on each part gives. A token's vector counts as often as
+    the part holds the token, other weights as often as it holds any."""
+    sent = parts.sparkSession.sparkContext.broadcast(model)
+    others = [name for name in model.weights if name != "token"]
+
+    def flat(weights: dict[str, np.ndarray]) -> np.ndarray:
+        return np.concatenate([weights["token"], *(weights[name].reshape(-1, WIDTH) for name in others)])
+
+    def changes(ids: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        seen, weights = train(sent.value, ids, borders, end, passes, rate)
+        before = flat(sent.value.weights | {"token": sent.value.weights["token"][seen]})
+        times = np.full(len(before), len(ids))
+        times[: len(seen)] = np.bincount(ids, minlength=end + 1)[seen]
+        places = np.concatenate((seen, np.arange(end + 1, end + 1 + len(before) - len(seen))))
+        moved = np.rint((flat(weights) - before).astype(np.float64) * times[:, None] * STEPS)
+        return places, np.column_stack((times, moved.astype(np.int64)))
+
+    old = flat(model.weights)
+    total = _summed(parts, changes, (len(old), 1 + WIDTH))
+    new = (old + total[:, 1:] / STEPS / np.maximum(total[:, :1], 1)).astype(np.float32)
+    weights, at = {"token": new[: end + 1]}, end + 1
+    for name in others:
+        size = model.weights[name].size // WIDTH
+        weights[name] = new[at : at + size].reshape(model.weights[name].shape)
+        at += size
+    return AttentionModel(weights, model.classes, model.within)
 
 
 def score_texts(docs: DataFrame, learn: str, subwords: Subwords, key: str = "doc_id", text: str = "text") -> DataFrame:
