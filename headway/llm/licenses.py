@@ -1,21 +1,25 @@
-"""Licence statements in texts, found by their likeness to templates.
+"""Licence statements in texts, found by their likeness to templates: notices of a sentence and full licence texts.
 
-Each line is normalised to lower-case words of letters and digits. Its likeness to a template is the Dice
-coefficient of their sets of word bigrams, 2 * shared / (size + size). A coefficient of t needs sizes within a
-factor of (2 - t) / t of each other, so that a template is only compared with lines of a fitting size; lines that
-share no bigram with any template are left out before. All steps are DataFrame operations on one read of the
-texts, without a shuffle. The templates are part of the plan, so there should be hundreds at most.
+A text is normalised to lower-case words of letters and digits, across its line breaks. The likeness of a stretch of
+words to a template is the Dice coefficient of their sets of word bigrams, 2 * shared / (size + size). A coefficient
+of t needs sizes within a factor of (2 - t) / t of each other and t / (2 - t) of the template's bigrams, so that a
+template is only looked for in texts that hold so many of them. There, stretches that begin and end with a bigram of
+the template are compared, up to its own length and up to the greatest length that can be like it. All steps are
+DataFrame operations on one read of the texts, without a shuffle. The templates are part of the plan, so there should
+be hundreds at most.
 """
 
 from __future__ import annotations
 
+import math
 import re
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Usual wordings of licence notices.
+#: Usual wordings of licence notices, and the full texts.
 TEMPLATES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
     "Apache-2.0 notice": "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License.",
@@ -31,45 +35,84 @@ TEMPLATES = {
     "MIT permission": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files, to deal in the Software without restriction.",
     "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
 }
+TEMPLATES |= {f"{path.stem} text": path.read_text() for path in sorted((Path(__file__).parent / "license_texts").glob("*.txt"))}
 LIKENESS = 0.8
+#: Beginnings of stretches that a template is compared with, for as many bigrams as it has; below that, all are.
+STARTS = 64
 
 
 def _bigrams(text: str) -> list[str]:
     words = re.sub(r"[^a-z0-9]+", " ", text.lower()).split()
-    return sorted({f"{a} {b}" for a, b in zip(words, words[1:])})
+    return [f"{a} {b}" for a, b in zip(words, words[1:])]
+
+
+def _words(text: Column) -> Column:
+    return F.filter(F.split(F.regexp_replace(F.lower(text), "[^a-z0-9]+", " "), " "), lambda w: w != "")
+
+
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use` of a value that is computed once, however often it is read."""
+    return F.element_at(F.transform(F.array(value), use), 1)
 
 
 def scan_licenses(docs: DataFrame, templates: Mapping[str, str] = TEMPLATES, likeness: float = LIKENESS, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """`key`, `line` (from 0), `license` and `likeness` of each line that is like a template.
+    """`key`, `line` (from 0), `license` and `likeness` of each licence statement; `line` is where it begins.
 
-    A line gets the most similar template, of equals the first by name. Null texts and lines or templates of
-    fewer than two words are like nothing; repeated lines and rows are reported each time.
+    Of stretches that overlap, the one that shares most with its template counts, of equals the most similar, then the
+    first by name. Null texts and texts or templates of fewer than two words are like nothing; repeated statements and
+    rows are reported each time.
     """
     known = {name: grams for name, grams in ((n, _bigrams(t)) for n, t in sorted(templates.items())) if grams}
-    lines = docs.select(F.col(key), F.posexplode(F.split(text, "\n")).alias("line", "said"))
     if not known:
-        return lines.select(key, "line", F.lit("").alias("license"), F.lit(0.0).alias("likeness")).where(F.lit(False))
+        return docs.select(key, F.lit(0).alias("line"), F.lit("").alias("license"), F.lit(0.0).alias("likeness")).where(F.lit(False))
     spread = (2 - likeness) / likeness
-    sizes = [len(g) for g in known.values()]
+    least = {name: math.ceil(len(set(grams)) / spread - 1e-9) for name, grams in known.items()}
 
     # A generator of one row keeps the optimizer from repeating costly expressions where their results are read.
-    words = F.split(F.trim(F.regexp_replace(F.lower("said"), "[^a-z0-9]+", " ")), " ")
-    lines = lines.select(key, "line", F.explode(F.array(words)).alias("words")).where(F.size("words") > min(sizes) / spread)
+    rows = docs.select(key, F.col(text).alias("said"), F.explode(F.array(_words(F.col(text)))).alias("words")).where("size(words) > 1")
     pairs = F.zip_with(F.slice("words", 1, F.size("words") - 1), F.slice("words", 2, F.size("words") - 1), lambda a, b: F.concat(a, F.lit(" "), b))
-    every = F.array(*map(F.lit, sorted(set().union(*known.values()))))
-    lines = lines.select(key, "line", F.explode(F.array(pairs)).alias("pairs")).where(F.arrays_overlap("pairs", every))
-    lines = lines.select(key, "line", F.explode(F.array(F.array_distinct("pairs"))).alias("pairs")).where(F.size("pairs") <= max(sizes) * spread)
-
-    def compared(name: str, grams: list[str]) -> Column:
-        size = F.size("pairs")
-        dice = 2 * F.size(F.array_intersect("pairs", F.array(*map(F.lit, grams)))) / (size + len(grams))
-        return F.when(size.between(len(grams) / spread, len(grams) * spread), F.struct(dice.alias("likeness"), F.lit(name).alias("license")))
-
-    found = F.filter(F.array(*(compared(n, g) for n, g in known.items())), lambda x: x["likeness"] >= likeness)
-    lines = lines.select(key, "line", F.explode(F.array(found)).alias("found")).where(F.size("found") > 0)
-    most = F.array_max("found.likeness")
-    first = F.element_at(F.filter("found", lambda x: x["likeness"] == most), 1)
-    return lines.select(key, "line", first["license"].alias("license"), first["likeness"].alias("likeness"))
+    rows = rows.select(key, "said", F.explode(F.array(pairs)).alias("pairs"))
+    every = ", ".join(f"'{gram}'" for gram in sorted(set().union(*known.values())))
+    held = F.expr(f"filter(transform(pairs, (gram, at) -> struct(gram, at)), x -> x.gram in ({every}))")
+    rows = rows.select(key, "said", "pairs", F.explode(F.array(held)).alias("held")).where(F.size("held") >= min(least.values()))
+    rows = rows.select(key, "said", "pairs", "held", F.explode(F.array(F.array_distinct("held.gram"))).alias("kinds"))
+
+    def fitting(name: str, grams: list[str]) -> Column:
+        own = F.split(F.lit("|".join(sorted(set(grams)))), "[|]")
+        template = F.struct(F.lit(name).alias("license"), own.alias("grams"), F.lit(len(grams)).alias("length"))
+        return F.when((F.size("kinds") >= least[name]) & (F.size(F.array_intersect("kinds", own)) >= least[name]), template)
+
+    def stretches(template: Column) -> Column:
+        hits = F.transform(F.filter("held", lambda x: F.array_contains(template["grams"], x["gram"])), lambda x: x["at"])
+        return _bound(hits, lambda hits: around(template, hits))
+
+    def around(template: Column, hits: Column) -> Column:
+        step = F.greatest(F.lit(1), F.floor(template["length"] / STARTS))
+        starts = F.filter(hits, lambda _, i: i % step == 0)
+
+        def compared(start: Column, width: Column) -> Column:
+            last = F.array_max(F.filter(hits, lambda h: (h >= start) & (h < start + width)))
+            return _bound(last, lambda last: _bound(F.array_distinct(F.slice("pairs", start + 1, last - start + 1)), lambda own: _bound(F.size(F.array_intersect(own, template["grams"])), lambda shared: found(start, last, F.size(own), shared))))
+
+        def found(start: Column, last: Column, size: Column, shared: Column) -> Column:
+            # Sorted upwards, the best comes first.
+            dice = 2 * shared / (size + F.size(template["grams"]))
+            return F.struct((-shared).alias("order"), (-dice).alias("unlike"), template["license"].alias("license"), start.alias("first"), last.alias("last"))
+
+        widths = F.array(template["length"], F.ceil(template["length"] * spread).cast("int"))
+        every = F.flatten(F.transform(starts, lambda start: F.transform(widths, lambda width: compared(start, width))))
+        return F.filter(every, lambda x: x["unlike"] <= -likeness)
+
+    candidates = F.filter(F.array(*(fitting(n, g) for n, g in known.items())), lambda x: x.isNotNull())
+    rows = rows.select(key, "said", "pairs", "held", F.explode(F.array(candidates)).alias("templates")).where(F.size("templates") > 0)
+    rows = rows.select(key, "said", F.explode(F.array(F.array_sort(F.flatten(F.transform("templates", stretches))))).alias("found")).where(F.size("found") > 0)
+    apart = F.aggregate("found", F.slice("found", 1, 0), lambda kept, x: F.when(F.exists(kept, lambda k: (k["first"] <= x["last"]) & (x["first"] <= k["last"])), kept).otherwise(F.concat(kept, F.array(x))))
+    rows = rows.select(key, "said", F.explode(apart).alias("found"))
+    sizes = F.transform(F.split("said", "\n"), lambda line: F.size(_words(line)))
+    # Words are counted off line by line until the statement's first one is reached.
+    begin = F.struct(F.col("found.first").alias("left"), F.lit(0).alias("line"))
+    passed = F.aggregate(sizes, begin, lambda a, size: F.when(a["left"] >= size, F.struct((a["left"] - size).alias("left"), (a["line"] + 1).alias("line"))).otherwise(F.struct(F.lit(-1).alias("left"), a["line"].alias("line"))))
+    return rows.select(key, passed["line"].alias("line"), F.col("found.license").alias("license"), (-F.col("found.unlike")).alias("likeness"))
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:

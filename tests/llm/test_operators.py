@@ -58,6 +58,16 @@ def test_license_lines(spark):
     assert licenses.scan_licenses(rows, {"short": "word"}).count() == 0
 
 
+def test_licenses_across_lines_and_inside_paragraphs(spark):
+    full = licenses.TEMPLATES["MIT text"]
+    short = " ".join(full.split()[:60])
+    texts = [f"{prose(30)}\n\n# {prose(3)}\n{full}\n{prose(40)}", f"{prose(20)} Released under\nthe MIT\nLicense. {prose(20)}\nLicensed under CC BY 4.0.", f"{prose(9)}\n{short}", licenses.TEMPLATES["GPL-3.0 text"]]
+    rows = spark.createDataFrame([(i, t, None, None) for i, t in enumerate(texts)], COLUMNS)
+    found = {(r["doc_id"], r["line"], r["license"]) for r in licenses.scan_licenses(rows).collect()}
+    assert found >= {(0, 3, "MIT text"), (1, 0, "MIT"), (1, 3, "CC-BY-4.0"), (2, 1, "MIT permission"), (3, 0, "GPL-3.0 text")}
+    assert len([f for f in found if f[0] < 3]) == 4
+
+
 def test_quality_of_held_out_texts(spark):
     rows = [(i, prose(30) if i % 3 else " ".join(f"{w}###" for w in prose(30).split()), int(i % 3 > 0)) for i in range(150)]
     table = spark.createDataFrame(rows, "doc_id long, text string, label int")
