@@ -3,7 +3,8 @@
 Every source's rows are shuffled by a hash of their key and laid end to end, and this line of tokens is cut into
 blocks of equal length. The multiples of the golden ratio, modulo 1, fill the unit interval evenly; each falls on
 the target share of one source, so the sequence says which source comes next, and any stretch of it is close to
-the targets. The n-th slot of a source takes its n-th block, starting anew at the end of the line.
+the targets. The n-th slot of a source takes its n-th block, starting anew at the end of the line. Slots that
+a source lacks for its target, as small ones may, are added at hashed places, and its last slot is shortened.
 
 A source may hold most rows: running totals are taken within hashed buckets of a source and over the buckets'
 sums, never over a source in one task. All steps are DataFrame operations.
@@ -61,8 +62,8 @@ def mix(sizes: DataFrame, targets: DataFrame, key: str = "doc_id") -> DataFrame:
     """The mix as rows of `slot`, `key`, `first` and `length`: which stretch of which row comes when.
 
     `sizes` has `key`, `number` (of the source) and `size` in tokens; `targets` has `number`, `source_size` and
-    `target`. The sum of a source's lengths is at most its target, and below it by a few blocks at most. Rows of
-    size 0 are never taken. Rows with equal keys and sizes take turns in an order of no consequence.
+    `target`. The sum of a source's lengths is its target, rounded. An added slot has the number of another, and
+    belongs beside it. Rows of size 0 are never taken. Rows with equal keys and sizes take turns in an order of no consequence.
     """
     shares = targets.where("target > 0").withColumn("end", F.sum("target").over(Window.orderBy("number")))
     total = F.sum("target").over(Window.orderBy(F.lit(0)).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
@@ -78,6 +79,12 @@ def mix(sizes: DataFrame, targets: DataFrame, key: str = "doc_id") -> DataFrame:
     slots = slots.withColumn("point", point).withColumn("cell", F.floor(F.col("point") * CELLS))
     slots = slots.join(cells, "cell").where("point >= low and (point < high or high >= 1)")
     ranked = running_total(slots.withColumn("one", F.lit(1).cast("long")), "number", "run", ["slot"], "one", "rank")
+    ranked = ranked.select("number", "slot", "source_size", "block", "take", "rank")
+    given = slots.groupBy("number").agg(F.count("*").alias("given"))
+    needed = F.ceil(F.col("take") / F.col("block"))
+    lacking = shares.join(given, "number", "left").withColumn("given", F.coalesce("given", F.lit(0).cast("long"))).where(F.col("given") < needed)
+    lacking = lacking.select("*", F.explode(F.sequence("given", needed - 1)).alias("rank"))
+    ranked = ranked.unionByName(lacking.select("number", F.pmod(F.xxhash64("number", "rank"), "slots").alias("slot"), "source_size", "block", "take", "rank"))
     begin = F.col("rank") * F.col("block")
     ranked = ranked.select("number", "slot", "source_size", "block", begin.alias("begin"), F.least(begin + F.col("block"), "take").alias("end")).where("begin < end")
     # A slot that runs over the end of its source's line continues at the line's start.

@@ -138,6 +138,14 @@ def test_mix_comes_near_its_targets(docs):
     assert abs(sum(t for t, _ in {(r["target"], r["source_size"]) for r in rows}) - sum(r["size"] for r in rows)) < 1
 
 
+def test_small_sources_reach_their_targets(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "SLOTS", 20)
+    rows = [(i, prose(400 if i < 20 else 3), None, "large" if i < 20 else f"small{i}") for i in range(60)]
+    for row in mixing.mix_sources(spark.createDataFrame(rows, COLUMNS)).groupBy("source_size", "target").agg(F.sum("taken").alias("taken"), F.count("*").alias("rows")).collect():
+        sources = row["rows"] if row["source_size"] == 3 else 1
+        assert row["taken"] == sources * round(row["target"])
+
+
 def test_repeats_equal_brute_force():
     for trial in range(60):
         least = RANDOM.randint(1, 5)
