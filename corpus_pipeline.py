@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headway.llm.decontaminate import without_items
-from headway.llm.mixing import mix_sources
+from headway.llm.mixing import mixed_texts
 from headway.llm.quality import fit_quality, labelled_documents, score_quality
 from headway.llm.shared import written
 from headway.llm.simhash import near_duplicates
@@ -40,8 +40,8 @@ def clean_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, with how many of their words the mix of sources takes, repeats included."""
-    return docs.join(mix_sources(docs), "doc_id")
+    """The training mix: in each slot the stretches of documents that fill it, sources in their target shares."""
+    return mixed_texts(docs)
 
 
 STAGES = [
@@ -54,7 +54,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """The documents after all stages. Each stage's table goes to a new folder in `spark.checkpoint.dir`."""
+    """The mix after all stages, to be read by rising slot. Each stage's table goes to a new folder in `spark.checkpoint.dir`."""
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     for number, (_, stage) in enumerate(STAGES):
         docs = written(stage(spark, docs, folder), f"corpus-{number}")

@@ -102,19 +102,41 @@ def mix(sizes: DataFrame, targets: DataFrame, key: str = "doc_id") -> DataFrame:
     return both.select("slot", key, (first - F.col("start")).alias("first"), (last - first).alias("length")).where("length > 0")
 
 
+def _mixed(docs: DataFrame, key: str, text: str, source: str) -> tuple[DataFrame, DataFrame]:
+    """The rows' sizes with their sources' targets, and the mix. The sizes are checkpointed, so that texts are read once."""
+    rows = checkpointed(docs.select(F.col(key), F.col(source).alias("source"), word_count(text).alias("size")))
+    totals = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
+    totals = totals.withColumn("number", F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())))
+    targets = source_targets(totals, (F.col("number") - 1) % 3 + 1)
+    numbered = rows.join(targets, rows["source"].eqNullSafe(targets["source"])).select(key, "number", "size", "source_size", "target")
+    return numbered, mix(numbered.select(key, "number", "size"), targets.select("number", "source_size", "target"), key)
+
+
+def mixed_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
+    """The mix itself, weighed as in `mix_sources`: `slot`, `key`, `first` and `text` of every stretch it takes.
+
+    A stretch begins with word `first` of its row (from 0) and keeps the white space between its words. Sorted by
+    `slot`, the rows are in the order of the mix; words taken several times are there as often.
+    """
+    _, stretches = _mixed(docs, key, text, source)
+    # All stretches of a row meet its text once.
+    taken = stretches.groupBy(key).agg(F.collect_list(F.struct("slot", "first", "length")).alias("stretches"))
+    words = F.regexp_extract_all(F.col(text), F.lit(r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*"), F.lit(0))
+    rows = docs.select(key, text).join(taken, key).select(key, "stretches", F.explode(F.array(words)).alias("words"))
+    rows = rows.select(key, "words", F.explode("stretches").alias("stretch"))
+    said = F.array_join(F.slice("words", F.col("stretch.first").cast("int") + 1, F.col("stretch.length").cast("int")), "")
+    return rows.select("stretch.slot", key, "stretch.first", F.regexp_replace(said, r"[\x20\x09-\x0D]+$", "").alias(text))
+
+
 def mix_sources(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
     """`key`, `size`, `source_size`, `target` and `taken` of every row, mixed with the weights 1, 2, 3 in turn.
 
     Sources are weighed in the order of their names by code point; rows without one are a source of their own,
     the last. Sizes are word counts, 0 for null texts. `taken` counts the words that the mix takes from a row,
-    repeats included: at most three times its size. The sizes are checkpointed, so that texts are read once.
+    repeats included: at most three times its size.
     """
-    rows = checkpointed(docs.select(F.col(key), F.col(source).alias("source"), word_count(text).alias("size")))
-    totals = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
-    totals = totals.withColumn("number", F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())))
-    targets = source_targets(totals, (F.col("number") - 1) % 3 + 1)
-    numbered = rows.join(targets, rows["source"].eqNullSafe(targets["source"])).select(key, "number", "size", "source_size", "target")
-    taken = mix(numbered.select(key, "number", "size"), targets.select("number", "source_size", "target"), key).groupBy(key).agg(F.sum("length").alias("taken"))
+    numbered, stretches = _mixed(docs, key, text, source)
+    taken = stretches.groupBy(key).agg(F.sum("length").alias("taken"))
     return numbered.join(taken, key, "left").select(key, "size", "source_size", "target", F.coalesce("taken", F.lit(0).cast("long")).alias("taken"))
 
 

@@ -138,6 +138,19 @@ def test_mix_comes_near_its_targets(docs):
     assert abs(sum(t for t, _ in {(r["target"], r["source_size"]) for r in rows}) - sum(r["size"] for r in rows)) < 1
 
 
+def test_mixed_texts_hold_what_the_mix_takes(spark, docs, monkeypatch):
+    import corpus_pipeline
+
+    monkeypatch.setattr(mixing, "SLOTS", 200)
+    whole = {r["doc_id"]: (r["text"] or "") for r in docs.collect()}
+    words = dict.fromkeys(whole, 0)
+    for row in corpus_pipeline.mixed_documents(spark, docs, "").collect():
+        said = row["text"].split()
+        assert row["text"] in whole[row["doc_id"]] and said == whole[row["doc_id"]].split()[row["first"] :][: len(said)]
+        words[row["doc_id"]] += len(said)
+    assert words == {r["doc_id"]: r["taken"] for r in mixing.mix_sources(docs).collect()}
+
+
 def test_small_sources_reach_their_targets(spark, monkeypatch):
     monkeypatch.setattr(mixing, "SLOTS", 20)
     rows = [(i, prose(400 if i < 20 else 3), None, "large" if i < 20 else f"small{i}") for i in range(60)]
