@@ -38,3 +38,8 @@ def time_of_day(ts: Column) -> Column:
     return F.when(
         ts.isNotNull(), F.format_string("%02d:%02d:%02d", F.hour(ts), F.minute(ts), F.second(ts))
     )
+
+
+def clock_seconds(ts: Column) -> Column:
+    """Wall-clock time as whole seconds since the start of 1970, fractions dropped; null for a null timestamp."""
+    return seconds_between(F.lit("1970-01-01").cast("timestamp_ntz"), ts)

@@ -248,7 +248,7 @@ def revenue_trips(data: TransitData, scope: Scope) -> DataFrame:
             directions.withColumnRenamed("direction", "direction_scheduled"), "pattern_key", "left"
         )
         .select(
-            "work_item_key", *DAY_LABELS, "route_short_name", "route_name", "trip_name",
+            "work_item_key", "block_key", *DAY_LABELS, "route_short_name", "route_name", "trip_name",
             "direction_scheduled", "scheduled_start", "scheduled_end",
         )
     )

@@ -83,8 +83,9 @@ def test_results_do_not_depend_on_session_time_zone(spark, data, report):
     assert utc == far
 
 
-# The one report whose result is a top-k per group, computed by a window over per-stop totals.
-WINDOWED = {"busiest_stops"}
+# Reports whose rows depend on neighbouring ones: a top-k per route, gaps between trips, stretches between time points,
+# and runs of late trips.
+WINDOWED = {"busiest_stops", "headway_regularity", "segment_runtimes", "delay_propagation"}
 
 
 @pytest.mark.parametrize("name", sorted(BATCH_REPORTS))
