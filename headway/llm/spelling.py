@@ -1,9 +1,11 @@
 """Spelling variants: words one edit apart, grouped under their most frequent form.
 
 Near words are found by asymmetric chunks. A word is cut into two disjoint chunks, its halves; one inserted, deleted or
-replaced character leaves at least one half as it was, moved by one place at most. Every word also gives the positional
-grams that the halves of a word of its own length, or one shorter, can match there. Halves and grams are joined, and the
-words of each match verified by their edit distance. Halves that very many words share are split over many tasks.
+replaced character leaves at least one half as it was, moved by one place at most. Of the other half, cut again, one
+quarter is left in the same way, and is joined to the first to tell more words apart. Every word also gives the
+positional grams that these parts of a word of its own length, or one shorter, can match there. Parts and grams are
+joined, and the words of each match verified by their edit distance. Parts that very many words share are split over
+many tasks.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from headway.llm.shared import written
@@ -26,7 +28,7 @@ COUNT = 2
 RATIO = 10
 #: Different words that a task counts before it passes them on.
 HELD = 200_000
-#: A half is split if so many words have it and it has this share of all halves.
+#: A part is split over tasks if so many words have it and it has this share of all parts.
 LARGE, SHARE = 1000, 1e-5
 
 
@@ -54,31 +56,41 @@ def word_counts(docs: DataFrame, text: str = "text", length: int = LENGTH, count
     return docs.select(text).mapInArrow(tally, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= count)
 
 
+def _parts(word: str) -> list[Column]:
+    """`gram`, a hash of what is left of a word of `size` characters when a quarter of it is taken out, last quarter
+    first, and `before`: a word that has these characters in front kept an earlier one too (0: there is none).
+
+    For a longer word the part behind the quarter is read from its end, so it may be moved by one place.
+    """
+    a = "(size div 2)"
+    b, c = f"({a} div 2)", f"({a} + (size - {a}) div 2)"
+    kept = (f"left({word}, {c})", f"concat(left({word}, {a}), right({word}, size - {c}))", f"concat(left({word}, {b}), right({word}, size - {a}))", f"right({word}, size - {b})")
+    rows = [f"struct(xxhash64(size, {i}, {k}) as gram, {n} as before)" for i, (k, n) in enumerate(zip(kept, (0, c, a, b)))]
+    return [F.expr(f"inline(array({', '.join(rows)}))")]
+
+
 def near_words(words: DataFrame) -> DataFrame:
     """`word`, `n`, `other` and `other_n` for each two rows of `words` (distinct `word`, and `n`) exactly one
     inserted, deleted or replaced character apart, in both directions."""
-    halves = "inline(array(struct(0 as side, left(word, size div 2) as part), struct(1 as side, substr(word, size div 2 + 1) as part)))"
-    cut = words.withColumn("size", F.length("word")).select("word", "n", "size", F.expr(halves))
-    cut = cut.select("word", "n", F.xxhash64("size", "side", "part").alias("gram"))
-
+    cut = words.withColumn("size", F.length("word")).select("word", "n", *_parts("word"))
     sized = words.select(F.col("word").alias("other"), F.col("n").alias("other_n"), F.expr("explode(array(length(word) - 1, length(word)))").alias("size"))
-    grams = "inline(array(struct(0 as side, left(other, size div 2) as part), struct(1 as side, right(other, size - size div 2) as part)))"
-    grams = sized.select("other", "other_n", "size", F.expr(grams)).select("other", "other_n", F.xxhash64("size", "side", "part").alias("gram"), "side")
+    grams = sized.select("other", "other_n", *_parts("other"))
+    cut = cut.drop("before")
 
-    limit = max(LARGE, int(2 * words.count() * SHARE))
+    limit = max(LARGE, int(4 * words.count() * SHARE))
     common = cut.groupBy("gram").agg(F.count("*").alias("size")).where(F.col("size") > limit)  # 1 / SHARE rows at most
     common = F.broadcast(common.select("gram", F.ceil(F.col("size") / limit).cast("int").alias("parts")))
     every = "explode(sequence(0, coalesce(parts, 1) - 1))"
     dealt = "cast(pmod(xxhash64({0}), coalesce(parts, 1)) as int) as {1}"
     cut = cut.join(common, "gram", "left").selectExpr("word", "n", "gram", dealt.format("word", "x"), f"{every} as y")
-    grams = grams.join(common, "gram", "left").selectExpr("other", "other_n", "gram", "side", dealt.format("other", "y"), f"{every} as x")
+    grams = grams.join(common, "gram", "left").selectExpr("other", "other_n", "gram", "before", dealt.format("other", "y"), f"{every} as x")
 
-    # A pair that shares both halves is taken by the first alone.
-    first = "side = 0 or left(word, length(word) div 2) <> left(other, length(word) div 2)"
+    # An edit between two quarters keeps more than one key; the pair is taken by the first of them alone.
+    first = "before = 0 or left(word, before) <> left(other, before)"
     found = cut.join(grams, ["gram", "x", "y"]).where(first).where(F.levenshtein("word", "other", 1) == 1)
-    pairs = found.select("word", "n", "other", "other_n")
-    longer = pairs.where("length(word) <> length(other)")  # found from the shorter word only
-    return pairs.union(longer.select("other", "other_n", "word", "n"))
+    both = "struct(word, n, other, other_n), struct(other, other_n, word, n)"  # of unequal length: found from the shorter one only
+    pairs = f"inline(if(length(word) = length(other), array(struct(word, n, other, other_n)), array({both})))"
+    return found.select(F.expr(pairs)).toDF("word", "n", "other", "other_n")
 
 
 def spelling_groups(words: DataFrame, ratio: int = RATIO) -> DataFrame:
