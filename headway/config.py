@@ -75,13 +75,15 @@ TREND_START = dt.date(2023, 1, 1)
 @dataclass(frozen=True)
 class Scope:
     """Which service dates and routes a report covers, and from which deviation in seconds a visit
-    is early (below ``early``) or late (above ``late``)."""
+    is early (below ``early``) or late (above ``late``). Means of whole numbers are truncated to whole
+    numbers, unless ``integer_avg`` is false."""
 
     window: DateWindow = REPORT_YEAR
     routes: tuple[str, ...] = REPORT_ROUTES
     non_passenger_fare_types: tuple[int, ...] = NON_PASSENGER_FARE_TYPES
     early: int = EARLY_LIMIT_SECONDS
     late: int = LATE_LIMIT_SECONDS
+    integer_avg: bool = True
 
     def with_window(self, window: DateWindow) -> Scope:
         return replace(self, window=window)

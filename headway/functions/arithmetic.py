@@ -24,6 +24,11 @@ def int_avg(col: Column | str) -> Column:
     return F.when(n > 0, _div(F.sum(c).cast("long"), n))
 
 
+def mean(col: Column | str, truncated: bool = True) -> Column:
+    """Aggregate: ``int_avg``, or the true mean as a double unless ``truncated``."""
+    return int_avg(col) if truncated else F.avg(col)
+
+
 def ratio_whole(num: Column, den: Column) -> Column:
     """``num / den`` rounded exactly to a whole number, halves away from zero.
 

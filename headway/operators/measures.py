@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from headway.config import FARE_CATEGORIES, Scope
-from headway.functions.arithmetic import int_avg, pct
+from headway.functions.arithmetic import mean, pct
 from headway.functions.labels import is_early, is_late, is_on_time
 
 
@@ -27,14 +27,14 @@ def approx_median(col: str, accuracy: int = 10_000) -> Column:
     return F.percentile_approx(F.col(col), F.lit(0.5), F.lit(accuracy)).cast("double")
 
 
-def load_profile(median=exact_median) -> list[Column]:
+def load_profile(scope: Scope, median=exact_median) -> list[Column]:
     """Boardings, alightings and passenger load over stop visits."""
     return [
         F.sum("board_count").alias("total_boards"),
         F.max("board_count").alias("maximum_boards_at_a_stop"),
         F.sum("alight_count").alias("total_alights"),
         F.max("alight_count").alias("maximum_alights_at_a_stop"),
-        int_avg("passenger_load").alias("average_passenger_load"),
+        mean("passenger_load", scope.integer_avg).alias("average_passenger_load"),
         median("passenger_load").alias("median_passenger_load"),
         F.max("passenger_load").alias("maximum_passenger_load"),
         F.count(F.lit(1)).alias("observation_count"),

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from headway.config import DEFAULT_SCOPE, MULTI_YEAR_SCOPE, Scope
-from headway.functions.arithmetic import int_avg
+from headway.functions.arithmetic import mean
 from headway.operators.facts import STOP_FACTS_COLUMNS, labelled_visits
 from headway.operators.measures import approx_median, exact_median, load_profile
 from headway.plans.jobs import job, stored_job
@@ -47,18 +47,18 @@ def _complete_counts(rows: DataFrame) -> DataFrame:
 def apc_route(data: TransitData, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Boardings, alightings and mean, median and peak load per month, day of week, route and
     direction, over visits with all three counts."""
-    return _complete_counts(counter_rows(data, scope)).groupBy(*ROUTE_GRAIN).agg(*load_profile())
+    return _complete_counts(counter_rows(data, scope)).groupBy(*ROUTE_GRAIN).agg(*load_profile(scope))
 
 
 def apc_trip(data: TransitData, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """apc_route per trip as well."""
-    return _complete_counts(counter_rows(data, scope)).groupBy(*TRIP_GRAIN).agg(*load_profile())
+    return _complete_counts(counter_rows(data, scope)).groupBy(*TRIP_GRAIN).agg(*load_profile(scope))
 
 
 def apc_route_by_year(data: TransitData, scope: Scope = MULTI_YEAR_SCOPE) -> DataFrame:
     """apc_route over a multi-year window, the calendar year added to the grain."""
     rows = _complete_counts(counter_rows(data, scope))
-    return rows.groupBy("year", *ROUTE_GRAIN).agg(*load_profile())
+    return rows.groupBy("year", *ROUTE_GRAIN).agg(*load_profile(scope))
 
 
 def apc_route_approx(
@@ -68,17 +68,17 @@ def apc_route_approx(
     1/accuracy of the group), for histories too long for exact medians."""
     rows = _complete_counts(counter_rows(data, scope))
     return rows.groupBy(*ROUTE_GRAIN).agg(
-        *load_profile(median=lambda c: approx_median(c, accuracy))
+        *load_profile(scope, median=lambda c: approx_median(c, accuracy))
     )
 
 
-def _stop_measures() -> list:
+def _stop_measures(scope: Scope) -> list:
     return [
         F.sum("board_count").alias("total_boards"),
-        int_avg("board_count").alias("average_boards"),
+        mean("board_count", scope.integer_avg).alias("average_boards"),
         F.max("board_count").alias("maximum_boards"),
         F.sum("alight_count").alias("total_alights"),
-        int_avg("alight_count").alias("average_alights"),
+        mean("alight_count", scope.integer_avg).alias("average_alights"),
         F.max("alight_count").alias("maximum_alights"),
         F.count(F.lit(1)).alias("observation_count"),
     ]
@@ -92,7 +92,7 @@ def apc_stop(data: TransitData, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Total, mean and peak boardings and alightings per stop (the visit's stop code and name,
     compared exactly), over visits with both counts; the load may be missing."""
     rows = _boards_and_alights(counter_rows(data, scope))
-    return rows.groupBy(*STOP_GRAIN).agg(*_stop_measures())
+    return rows.groupBy(*STOP_GRAIN).agg(*_stop_measures(scope))
 
 
 def apc_stop_load(data: TransitData, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
@@ -100,8 +100,8 @@ def apc_stop_load(data: TransitData, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     all three are null for a stop without any."""
     rows = _boards_and_alights(counter_rows(data, scope))
     return rows.groupBy(*STOP_GRAIN).agg(
-        *_stop_measures(),
-        int_avg("passenger_load").alias("average_passenger_load"),
+        *_stop_measures(scope),
+        mean("passenger_load", scope.integer_avg).alias("average_passenger_load"),
         exact_median("passenger_load").alias("median_passenger_load"),
         F.max("passenger_load").alias("maximum_passenger_load"),
     )

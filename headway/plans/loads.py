@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headway.config import DEFAULT_SCOPE, Scope
-from headway.functions.arithmetic import int_avg, pct, ratio_whole
+from headway.functions.arithmetic import mean, pct, ratio_whole
 from headway.operators.facts import revenue_trips
 from headway.plans.jobs import job
 from headway.plans.quality import stop_event_dedup
@@ -38,12 +38,12 @@ def trip_loads(data: TransitData, scope: Scope = DEFAULT_SCOPE, seats: int = SEA
     )
 
 
-def load_factor_peak(trips: DataFrame, crowded_above: float = CROWDED_ABOVE) -> DataFrame:
+def load_factor_peak(trips: DataFrame, crowded_above: float = CROWDED_ABOVE, integer_avg: bool = True) -> DataFrame:
     """Peak loads and load factors of ``trip_loads`` per month and route, and the share of trips
     whose load factor is above ``crowded_above``."""
     routes = trips.groupBy(*ROUTE_GRAIN).agg(
         F.count(F.lit(1)).alias("counted_trips"),
-        int_avg("peak_load").alias("average_peak_load"),
+        mean("peak_load", integer_avg).alias("average_peak_load"),
         F.max("peak_load").alias("maximum_peak_load"),
         # Sums of decimals, unlike those of doubles, do not depend on the order of the rows.
         F.avg(F.col("load_factor").cast("decimal(28,18)")).cast("double").alias("average_load_factor"),

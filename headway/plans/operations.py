@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from headway.config import DEFAULT_SCOPE, MIN_RUNTIME_MINUTES, MIN_RUNTIME_RATIO, Scope
-from headway.functions.arithmetic import int_avg, pct
+from headway.functions.arithmetic import mean, pct
 from headway.functions.labels import with_day_labels
 from headway.functions.time import time_of_day
 from headway.operators.facts import TRIP_FACTS_COLUMNS, revenue_trips, scheduled_revenue_work
@@ -78,10 +78,10 @@ def _runtime_report(
         (F.col("actual_minutes") - F.col("scheduled_minutes")).alias("runtime_delta_min"),
     )
     return trips.groupBy("month_number", "month_name", day_column, *RUNTIME_KEYS).agg(
-        int_avg("actual_minutes").alias("average_actual_runtime_min"),
+        mean("actual_minutes", scope.integer_avg).alias("average_actual_runtime_min"),
         median("actual_minutes").alias("median_actual_runtime_min"),
         F.max("actual_minutes").alias("maximum_actual_runtime_min"),
-        int_avg("runtime_delta_min").alias("average_runtime_delta_min"),
+        mean("runtime_delta_min", scope.integer_avg).alias("average_runtime_delta_min"),
         median("runtime_delta_min").alias("median_runtime_delta_min"),
         F.max("runtime_delta_min").alias("maximum_runtime_delta_min"),
         F.count(F.lit(1)).alias("observation_count"),

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from headway.config import DEFAULT_SCOPE, MULTI_YEAR_SCOPE, Scope
-from headway.functions.arithmetic import int_avg
+from headway.functions.arithmetic import mean
 from headway.functions.time import time_of_day
 from headway.operators.facts import DELTA_COLUMNS, punctuality_rows, visit_deltas
 from headway.operators.measures import band_counts, with_shares
@@ -36,11 +36,11 @@ def stop_event_deltas(data: TransitData, scope: Scope = DEFAULT_SCOPE) -> DataFr
     return visit_deltas(data, scope).select(*DELTA_COLUMNS)
 
 
-def _deviation_measures() -> list:
+def _deviation_measures(scope: Scope) -> list:
     return [
-        int_avg("arrive_delta_seconds").alias("average_arrive_delta_seconds"),
+        mean("arrive_delta_seconds", scope.integer_avg).alias("average_arrive_delta_seconds"),
         F.max("arrive_delta_seconds").alias("maximum_arrive_delta_seconds"),
-        int_avg("depart_delta_seconds").alias("average_depart_delta_seconds"),
+        mean("depart_delta_seconds", scope.integer_avg).alias("average_depart_delta_seconds"),
         F.max("depart_delta_seconds").alias("maximum_depart_delta_seconds"),
         F.count(F.lit(1)).alias("observation_count"),
     ]
@@ -50,7 +50,7 @@ def otp_trip(data: TransitData, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Mean (truncated) and worst signed deviation per month, day of week, route, direction and
     trip. The worst is the largest signed value, not the largest absolute one."""
     rows = punctuality_rows(data, scope).withColumnRenamed("day_name", "day_of_week")
-    return rows.groupBy(*OTP_TRIP_GRAIN).agg(*_deviation_measures())
+    return rows.groupBy(*OTP_TRIP_GRAIN).agg(*_deviation_measures(scope))
 
 
 def otp_stop(data: TransitData, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
@@ -69,7 +69,7 @@ def otp_stop(data: TransitData, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     grain = OTP_TRIP_GRAIN + [
         "stop_code", "stop_name", "is_time_point", "scheduled_arrive_time", "scheduled_depart_time",
     ]
-    return rows.groupBy(*grain).agg(*_deviation_measures())
+    return rows.groupBy(*grain).agg(*_deviation_measures(scope))
 
 
 def _band_report(rows: DataFrame, scope: Scope, grain: list[str]) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from headway.config import DEFAULT_SCOPE, Scope
-from headway.functions.arithmetic import int_avg, pct
+from headway.functions.arithmetic import mean, pct
 from headway.functions.time import seconds_between
 from headway.operators.facts import revenue_trips
 from headway.operators.measures import exact_median
@@ -34,7 +34,7 @@ def dwell_time_stop(data: TransitData, scope: Scope = DEFAULT_SCOPE) -> DataFram
     dwell = seconds_between(F.col("actual_arrive"), F.col("actual_depart")).alias("dwell")
     rows = visits.withColumnRenamed("trip_name", "trip").select(*DWELL_GRAIN, dwell)
     stops = rows.groupBy(*DWELL_GRAIN).agg(
-        int_avg("dwell").alias("average_dwell_seconds"),
+        mean("dwell", scope.integer_avg).alias("average_dwell_seconds"),
         exact_median("dwell").alias("median_dwell_seconds"),
         F.max("dwell").alias("maximum_dwell_seconds"),
         F.count(F.lit(1)).alias("observation_count"),
@@ -73,8 +73,8 @@ def headway_regularity(data: TransitData, scope: Scope = DEFAULT_SCOPE) -> DataF
     )
     routes = gaps.groupBy(*ROUTE_GRAIN).agg(
         F.count("scheduled").alias("gap_count"),
-        int_avg("scheduled").alias("average_scheduled_gap_seconds"),
-        int_avg("actual").alias("average_actual_gap_seconds"),
+        mean("scheduled", scope.integer_avg).alias("average_scheduled_gap_seconds"),
+        mean("actual", scope.integer_avg).alias("average_actual_gap_seconds"),
         F.try_divide(F.stddev_pop(F.col("actual") - F.col("scheduled")), F.avg("scheduled")).alias("headway_variation"),
         F.count_if(F.col("actual") * 2 < F.col("scheduled")).alias("bunched_gaps"),
     )
