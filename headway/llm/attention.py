@@ -132,6 +132,8 @@ def neighbour_sums(ids: np.ndarray, end: int, signs: np.ndarray) -> tuple[np.nda
 def _token_classes(counts: np.ndarray, profile: np.ndarray) -> np.ndarray:
     """Classes of tokens with like neighbours, by k-means on random projections; unseen tokens are spread evenly."""
     seen = np.flatnonzero(counts)
+    if not len(seen):
+        return np.arange(len(counts)) % CLASSES
     rows = (profile[seen] / 1024 / np.maximum(counts[seen], 1)[:, None] ** 0.75).astype(np.float32)
     centres = rows[np.argsort(-counts[seen], kind="stable")][:CLASSES]
     for _ in range(8):

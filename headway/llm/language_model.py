@@ -4,7 +4,8 @@ Tokens are words (runs of anything but ASCII white space, lower-cased in A-Z) an
 has a word's share of the learning texts, smoothed by one. The other model reads the text as subword ids: a small
 causal attention model (see `attention`) says from what comes before which class of subword begins the next word, and
 a learned word has its share of all learning tokens that begin with that class. A new word is spelled out, subword by
-subword. New words have as much of the probability as words that occur once have of the learning texts.
+subword. New words have as much of the probability as words that occur once have of the learning texts. A token's
+score mixes this probability with that of the word counts, which rate a new word higher than its spelling does.
 
 The counts cover all learning texts, however many words they have: texts are dealt into chunks, each chunk asks for
 the counts of its own words, and nothing is gathered but those answers. The attention model learns from all of them too: its classes come from sums
@@ -30,6 +31,10 @@ from headway.llm.language_id import in_fold
 from headway.llm.shared import written
 
 CHUNK = 8 << 20
+#: Words that are hashed at once, which takes many times their length in memory.
+HASHED = 1 << 17
+#: The share of the attention model in a token's probability; the rest is the word counts'.
+ATTENTION = 0.8
 #: Passes over the first part of the texts, from random weights, and the rates of learning there and in the others.
 PASSES, RATES = 3, (0.01, 0.003)
 #: Weights are summed as whole multiples of 1 / STEPS, so that their sum does not depend on an order.
@@ -71,12 +76,17 @@ def _lowered(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[byt
     return [low[a:b] for a, b in zip(starts.tolist(), ends.tolist())]
 
 
+def _hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    cuts = range(0, max(1, len(starts)), HASHED)
+    return np.concatenate([word_hashes(data, starts[i : i + HASHED], ends[i : i + HASHED]) for i in cuts])
+
+
 def _tokens(texts: pa.Array, subwords: Subwords) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Distinct word hashes; each text's tokens as places in them (one past them for the end) and their borders; and
     the subword ids of all tokens with their borders."""
     offsets, data = utf8(texts)
     starts, ends, borders = words(offsets, data)
-    distinct, first, place = np.unique(word_hashes(data, starts, ends), return_index=True, return_inverse=True)
+    distinct, first, place = np.unique(_hashes(data, starts, ends), return_index=True, return_inverse=True)
     ids, cuts = subwords.spell(_lowered(data, starts[first], ends[first]))
     ids, cuts = np.append(ids, subwords.end).astype(np.int32), np.append(cuts, len(ids) + 1)
     tokens = np.insert(place, borders[1:], len(distinct))
@@ -168,7 +178,7 @@ def score_texts(docs: DataFrame, learn: str, subwords: Subwords, key: str = "doc
     def count(table: pa.Table) -> pa.Table:
         offsets, data = utf8(table.column("text").combine_chunks())
         starts, stops, borders = words(offsets, data)
-        distinct, first, place = np.unique(word_hashes(data, starts, stops), return_index=True, return_inverse=True)
+        distinct, first, place = np.unique(_hashes(data, starts, stops), return_index=True, return_inverse=True)
         model, subwords = sent.value
         ids, cuts = subwords.spell(_lowered(data, starts[first], stops[first]))
         learned = np.repeat(table.column("learn").to_numpy(), np.diff(borders))
@@ -200,6 +210,7 @@ def score_texts(docs: DataFrame, learn: str, subwords: Subwords, key: str = "doc
         known = np.log10(share, out=np.full(len(share), -np.inf), where=share > 0) + each[cuts[:-1]] - model.within[begin] + np.log10(1 - new)
         high = np.maximum(known, spelled)
         both = high + np.log10(10 ** (known - high) + 10 ** (spelled - high))
+        both = np.log10(ATTENTION * 10**both + (1 - ATTENTION) * 10 ** base[tokens])
         sums = [np.add.reduceat(x, borders[:-1]) for x in ((seen > 0)[tokens].astype(np.int64), base[tokens], both)]
         return pa.table([table.column("id"), pa.array(np.diff(borders)), *map(pa.array, sums)], ["id", "n_tokens", "n_known", "base_score", "score"])
 
@@ -213,4 +224,5 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     with open(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY), "rb") as file:
         subwords = Subwords(file.read())
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text", (~in_fold("doc_id", 7, 2)).alias("learn"))
-    return score_texts(docs, "learn", subwords).withColumn("held_out", in_fold("doc_id", 7, 2))
+    scored = score_texts(docs, "learn", subwords)
+    return scored.select("doc_id", in_fold("doc_id", 7, 2).alias("held_out"), *scored.columns[1:])
