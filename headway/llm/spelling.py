@@ -88,9 +88,10 @@ def near_words(words: DataFrame) -> DataFrame:
     # An edit between two quarters keeps more than one key; the pair is taken by the first of them alone.
     first = "before = 0 or left(word, before) <> left(other, before)"
     found = cut.join(grams, ["gram", "x", "y"]).where(first).where(F.levenshtein("word", "other", 1) == 1)
-    both = "struct(word, n, other, other_n), struct(other, other_n, word, n)"  # of unequal length: found from the shorter one only
-    pairs = f"inline(if(length(word) = length(other), array(struct(word, n, other, other_n)), array({both})))"
-    return found.select(F.expr(pairs)).toDF("word", "n", "other", "other_n")
+    # A pair of unequal length was found from the shorter word only.
+    here = "struct(word, n, other, other_n)"
+    back = "struct(other as word, other_n as n, word as other, n as other_n)"
+    return found.select(F.expr(f"inline(if(length(word) = length(other), array({here}), array({here}, {back})))"))
 
 
 def spelling_groups(words: DataFrame, ratio: int = RATIO) -> DataFrame:
