@@ -23,7 +23,9 @@ from pyspark.sql import types as T
 
 from headway.config import MULTI_YEAR_WINDOW, REPORT_YEAR, SEASONAL_WINDOW, Scope
 from headway.operators.facts import SHARED_FACTS
-from headway.plans import accessibility, apc, fares, loads, operations, otp, profiles, quality, service, summary
+from headway.plans import (
+    accessibility, apc, delays, fares, loads, operations, otp, profiles, quality, reachability, service, summary, transfers,
+)
 from headway.sources.store import job_dir, latest, publish
 from headway.sources.tables import TransitData
 
@@ -81,6 +83,10 @@ BATCH_REPORTS: dict[str, Callable[[TransitData], DataFrame]] = {
     "segment_runtimes": service.segment_runtimes,
     "load_factor_peak": lambda data: loads.load_factor_peak(loads.trip_loads(data)),
     "estimated_boardings": loads.estimated_boardings,
+    "missed_connections": transfers.missed_connections,
+    "passenger_flows": transfers.passenger_flows,
+    "stop_reachability": reachability.stop_reachability,
+    "delay_propagation": delays.delay_propagation,
     "route_month_summary": summary.route_month_summary,
     "table_validation": quality.table_validation,
     "null_profile": quality.null_profile,

@@ -81,14 +81,17 @@ def passenger_flows(data: TransitData, scope: Scope = DEFAULT_SCOPE, least: floa
     ordered = F.array_sort(F.collect_list(F.struct("point_sequence", "pattern_point_key", "stop_code", "boards", "alights")))
     lines = rows.groupBy("month_number", "month_name", "pattern_key").agg(ordered.alias("points"))
 
-    pairs = F.aggregate("points", _EMPTY_BUS, _passed, lambda s: F.filter(s.flows, lambda f: f.riders >= least))
+    pairs = F.aggregate("points", _empty_bus(), _passed, lambda s: F.filter(s.flows, lambda f: f.riders >= least))
     return lines.select("month_number", "month_name", "pattern_key", F.inline(pairs))
 
 
 # Riders on board by the point where they got on, their sum as a whole number, and the pairs so far.
 _RIDERS = "array<struct<point: bigint, stop: string, riders: double>>"
 _FLOWS = "array<struct<from_point_key: bigint, to_point_key: bigint, from_stop_code: string, to_stop_code: string, riders: double>>"
-_EMPTY_BUS = F.struct(F.array().cast(_RIDERS).alias("aboard"), F.lit(0).cast("long").alias("total"), F.array().cast(_FLOWS).alias("flows"))
+
+
+def _empty_bus() -> Column:
+    return F.struct(F.array().cast(_RIDERS).alias("aboard"), F.lit(0).cast("long").alias("total"), F.array().cast(_FLOWS).alias("flows"))
 
 
 def _passed(bus: Column, point: Column) -> Column:

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from headway.plans import accessibility, apc, fares, loads, operations, otp, profiles, quality, service, summary
+from headway.plans import (
+    accessibility, apc, delays, fares, loads, operations, otp, profiles, quality, service, summary, transfers, visits,
+)
 from headway.sources import ingest
+from headway.streaming import trips
 
 ORACLE_REPORTS = {
     "stop_facts": apc.stop_facts_job,
@@ -49,6 +52,11 @@ ORACLE_REPORTS = {
     "segment_runtimes": service.segment_runtimes_job,
     "load_factor_peak": loads.load_factor_peak_job,
     "estimated_boardings": loads.estimated_boardings_job,
+    "missed_connections": transfers.missed_connections_job,
+    "passenger_flows": transfers.passenger_flows_job,
+    "delay_propagation": delays.delay_propagation_job,
+    "clean_stop_visits": visits.clean_stop_visits_job,
+    "live_trip_status": trips.live_trip_status_job,
     "route_month_summary": summary.route_month_summary_job,
     "stop_event_deltas": otp.stop_event_deltas_job,
     "otp_trip": otp.otp_trip_job,
