@@ -72,6 +72,25 @@ def apc_route_approx(
     )
 
 
+def ridership_totals(data: TransitData, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Boardings and alightings of every trip, direction, route and month, and of the whole, in one table.
+
+    ``level`` says what a row sums: ``trip``, ``direction``, ``route``, ``month`` or ``all``. Columns below that level are
+    null; so is the trip of trips without a name, which their level tells apart. Visits are summed once, per trip, and
+    the coarser levels from those sums.
+    """
+    keys = ["month_number", "route_short_name", "direction", "trip"]
+    rows = _complete_counts(counter_rows(data, scope)).groupBy(*keys).agg(
+        F.sum("board_count").alias("boards"), F.sum("alight_count").alias("alights"), F.count(F.lit(1)).alias("visits")
+    )
+    names = F.create_map(*[F.lit(x) for pair in ((0, "trip"), (1, "direction"), (3, "route"), (7, "month"), (15, "all")) for x in pair])
+    sums = rows.rollup(*keys).agg(
+        F.grouping_id().cast("int").alias("grouping"), F.sum("boards").alias("total_boards"), F.sum("alights").alias("total_alights"),
+        F.sum("visits").alias("observation_count"),
+    )
+    return sums.select(names[F.col("grouping")].alias("level"), *keys, "total_boards", "total_alights", "observation_count")
+
+
 def _stop_measures(scope: Scope) -> list:
     return [
         F.sum("board_count").alias("total_boards"),
@@ -134,4 +153,5 @@ apc_stop_job = stored_job(apc_stop)
 apc_stop_load_job = job(apc_stop_load)
 apc_route_by_year_job = job(apc_route_by_year)
 apc_route_approx_job = job(apc_route_approx)
+ridership_totals_job = job(ridership_totals)
 busiest_stops_job = job(busiest_stops)

@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from headway.config import MULTI_YEAR_WINDOW, REPORT_YEAR, SEASONAL_WINDOW, Scope
 from headway.operators.facts import SHARED_FACTS
 from headway.plans import (
-    accessibility, apc, delays, fares, loads, operations, otp, profiles, quality, reachability, service, summary, transfers,
+    accessibility, apc, delays, drift, fares, forecast, loads, operations, otp, profiles, quality, reachability, service, summary, transfers,
 )
 from headway.sources.store import job_dir, latest, publish
 from headway.sources.tables import TransitData
@@ -87,6 +87,10 @@ BATCH_REPORTS: dict[str, Callable[[TransitData], DataFrame]] = {
     "passenger_flows": transfers.passenger_flows,
     "stop_reachability": reachability.stop_reachability,
     "delay_propagation": delays.delay_propagation,
+    "counter_drift": drift.counter_drift,
+    "ridership_forecast": forecast.ridership_forecast,
+    "ridership_totals": apc.ridership_totals,
+    "peak_vehicles": operations.peak_vehicles,
     "route_month_summary": summary.route_month_summary,
     "table_validation": quality.table_validation,
     "null_profile": quality.null_profile,

@@ -9,14 +9,14 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from headway.config import DEFAULT_SCOPE, MIN_RUNTIME_MINUTES, MIN_RUNTIME_RATIO, Scope
 from headway.functions.arithmetic import mean, pct
 from headway.functions.labels import with_day_labels
 from headway.functions.time import time_of_day
-from headway.operators.facts import TRIP_FACTS_COLUMNS, revenue_trips, scheduled_revenue_work
+from headway.operators.facts import TRIP_FACTS_COLUMNS, revenue_trips, scheduled_revenue_work, within_window
 from headway.operators.measures import approx_median, exact_median
 from headway.plans.jobs import job, stored_job
 from headway.sources.tables import TransitData
@@ -229,6 +229,28 @@ def revenue_miles_preview(data: TransitData, scope: Scope = DEFAULT_SCOPE, n: in
     )
 
 
+def peak_vehicles(data: TransitData, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
+    """Most buses out at one moment, and the earliest such moment, per service date: as planned and as operated.
+
+    A bus is a vehicle block on a date, out from its first start to its last end, waits included and of any route and
+    kind of work. It is no longer out at its last moment. Work that lacks a time, or does not end after it starts, is
+    left out.
+    """
+    work = within_window(data, scope, data.scheduled_work, "scheduled_date_key").select("work_item_key", "block_key", "full_date", "scheduled_start", "scheduled_end")
+    operated = data.completed_work.select("work_item_key", "actual_start", "actual_end").join(work, "work_item_key")
+    peaks = work.select("full_date").distinct()
+    for kind, rows, start, end in (("planned", work, "scheduled_start", "scheduled_end"), ("operated", operated, "actual_start", "actual_end")):
+        out = rows.where(F.col(end) > F.col(start)).groupBy("full_date", "block_key").agg(F.min(start).alias("start"), F.max(end).alias("end"))
+        moves = out.select("full_date", F.expr("inline(array(struct(start as time, 1 as change), struct(end as time, -1 as change)))"))
+        moves = moves.groupBy("full_date", "time").agg(F.sum("change").alias("change"))
+        buses = F.sum("change").over(Window.partitionBy("full_date").orderBy("time"))
+        found = moves.withColumn("buses", buses).groupBy("full_date").agg(
+            F.max("buses").alias(f"{kind}_peak"), F.min_by("time", F.struct(-F.col("buses"), "time")).alias(f"{kind}_peak_time")
+        )
+        peaks = peaks.join(found, "full_date", "left").na.fill(0, [f"{kind}_peak"])
+    return peaks
+
+
 def missed_trips(data: TransitData, scope: Scope = DEFAULT_SCOPE) -> DataFrame:
     """Scheduled revenue trips and those with no operated record, per service date and route.
 
@@ -266,5 +288,6 @@ revenue_miles_job = stored_job(revenue_miles)
 mileage_rejects_job = stored_job(mileage_rejects)
 revenue_hours_preview_job = job(revenue_hours_preview)
 revenue_miles_preview_job = job(revenue_miles_preview)
+peak_vehicles_job = job(peak_vehicles)
 missed_trips_job = job(missed_trips)
 service_day_calendar_job = job(service_day_calendar)

@@ -57,6 +57,8 @@ ORACLE_REPORTS = {
     "delay_propagation": delays.delay_propagation_job,
     "clean_stop_visits": visits.clean_stop_visits_job,
     "live_trip_status": trips.live_trip_status_job,
+    "ridership_totals": apc.ridership_totals_job,
+    "peak_vehicles": operations.peak_vehicles_job,
     "route_month_summary": summary.route_month_summary_job,
     "stop_event_deltas": otp.stop_event_deltas_job,
     "otp_trip": otp.otp_trip_job,

@@ -2,7 +2,7 @@
 
 Band counts add up to their totals; finer reports roll up to coarser ones; results do not depend
 on the number of shuffle partitions or the session time zone; and no report plan evaluates Python,
-forms a cartesian product, or uses a window outside the one top-k report.
+forms a cartesian product, or uses a window where rows do not depend on neighbouring ones.
 """
 
 from __future__ import annotations
@@ -84,8 +84,8 @@ def test_results_do_not_depend_on_session_time_zone(spark, data, report):
 
 
 # Reports whose rows depend on neighbouring ones: a top-k per route, gaps between trips, stretches between time points,
-# and runs of late trips.
-WINDOWED = {"busiest_stops", "headway_regularity", "segment_runtimes", "delay_propagation"}
+# runs of late trips, and buses that are out at one time.
+WINDOWED = {"busiest_stops", "headway_regularity", "segment_runtimes", "delay_propagation", "peak_vehicles"}
 
 
 @pytest.mark.parametrize("name", sorted(BATCH_REPORTS))

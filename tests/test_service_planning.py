@@ -4,11 +4,14 @@ on tiny tables made up for these tests."""
 from __future__ import annotations
 
 import datetime as dt
+import random
+from itertools import combinations
 
+import numpy as np
 import pytest
 
 from headway.config import DateWindow, Scope
-from headway.plans import apc, delays, load_store, reachability, transfers, visits
+from headway.plans import apc, delays, drift, forecast, load_store, operations, reachability, transfers, visits
 from headway.plans.quality import stop_event_dedup
 from headway.sources.schemas import EXTRA_TABLES, TABLES
 from headway.sources.store import latest
@@ -141,3 +144,66 @@ def test_live_trips_with_late_visits_and_a_restart(spark, scratch):
     # Late visits: the first trip had reached its end; an older visit of the second changes nothing.
     third = arrive(call(11, 100, "S2", "0805", late=60, point=1001), call(21, 100, "S1", "0809"))
     assert third == ({1: ("S2", 60, "finished"), 2: ("S1", 0, "silent"), 3: ("S1", 0, "running")}, [1, 2])
+
+
+def test_steady_periods_are_the_best_split():
+    rng = random.Random(5)
+    for _ in range(20):
+        boards = np.array([rng.randint(1, 60) for _ in range(9)])
+        fares = np.array([round(b * (0.5 if i < 5 else 0.9)) + rng.randint(0, 3) for i, b in enumerate(boards)])
+
+        def cost(periods, penalty=2.0):
+            total = 0.0
+            for first, last in periods:
+                b, f = boards[first : last + 1], fares[first : last + 1]
+                total += penalty + (b * (f / b - f.sum() / b.sum()) ** 2).sum()
+            return total
+
+        cuts = [c for n in range(9) for c in combinations(range(1, 9), n)]
+        splits = [list(zip((0, *c), (x - 1 for x in (*c, 9)))) for c in cuts]
+        assert cost(drift.steady_periods(boards, fares, 2.0)) == pytest.approx(min(map(cost, splits)))
+
+
+def test_a_planted_drift_is_dated(spark):
+    days = [DAY + dt.timedelta(days=i) for i in range(20)]
+    rows = [call(i, 100, "S1", "0800", boards=100, day=day) for i, day in enumerate(days)] + [call(99, 200, "S1", "0800", boards=9, day=days[0])]
+    # From the 11th day on the fare box misses every second rider; bicycles (type 11) are no passengers.
+    paid = [(date_key(day), 1, i, fare, 90 if i < 10 else 45) for i, day in enumerate(days) for fare in (1, 11)]
+    found = drift.counter_drift(tiny_data(spark, stop_event=rows, fare_event=paid, **ROUTES), penalty=2.0).collect()
+    assert {tuple(r) for r in found} == {
+        ("10", days[0], days[9], 10, 1000, 900, 0.9), ("10", days[10], days[19], 10, 1000, 450, 0.45), ("20", days[0], days[0], 1, 9, 0, 0.0)
+    }
+
+
+def test_forecasts_use_earlier_months_only(spark):
+    months = [dt.date(2025 + (10 + i) // 12, (10 + i) % 12 + 1, 5) for i in range(14)]  # November 2025 to December 2026
+    done = [completed(1, 1, DAY, "0800", 30)]
+
+    def predicted(last):
+        paid = [(date_key(day), 1, i, 1, 100 if i < 11 else last) for i, day in enumerate(months)]
+        return forecast.ridership_forecast(tiny_data(spark, completed_work=done, fare_event=paid))
+
+    rows = predicted(40).collect()
+    tests = {r["month"].month: tuple(r)[3:] for r in rows if r["kind"] == "test"}
+    assert tests == {10: (40, 0, 100.0), 11: (40, 100, 100.0), 12: (40, 100, 100.0)}
+    future = sorted(r["month"] for r in rows if r["kind"] == "future")
+    assert future == [dt.date(2027, m, 1) for m in range(1, 13)]
+    assert forecast.forecast_errors(predicted(40)).first()[1:] == (180.0, 160.0)
+    again = {r["month"].month: r["forecast_fare_counts"] for r in predicted(7000).collect() if r["kind"] == "test"}
+    assert again == {m: t[2] for m, t in tests.items()}
+
+
+def test_a_bus_that_returns_needs_no_second_one(spark):
+    work = [scheduled(1, DAY, "a", "0800", 60), scheduled(2, DAY, "b", "0900", 30), scheduled(3, DAY, "c", "0915", 30), scheduled(4, DAY, "d", "0800", 0)]
+    work = [(*w[:4], block, *w[5:]) for w, block in zip(work, (7, 8, 7, 9))]
+    done = [completed(1, 1, DAY, "0800", 60), completed(2, 2, DAY, "0901", 30)]
+    (row,) = operations.peak_vehicles(tiny_data(spark, scheduled_work=work, completed_work=done)).collect()
+    assert tuple(row) == (DAY, 2, at(DAY, "0900"), 1, at(DAY, "0800"))
+
+
+def test_totals_equal_the_finer_report(spark):
+    rows = [call(i, 100 + 100 * (i % 2), "S1", "0800", boards=i) for i in range(5)]
+    rows.append((*rows[0][:7], None, *rows[0][8:]))  # a trip without a name is no total
+    totals = apc.ridership_totals(tiny_data(spark, stop_event=rows, **ROUTES))
+    found = sorted((r["level"], r["total_boards"]) for r in totals.collect())
+    assert found == [("all", 10), ("direction", 4), ("direction", 6), ("month", 10), ("route", 4), ("route", 6), ("trip", 0), ("trip", 4), ("trip", 6)]
