@@ -6,7 +6,7 @@ from headway.plans import (
     accessibility, apc, delays, fares, loads, operations, otp, profiles, quality, service, summary, transfers, visits,
 )
 from headway.sources import ingest
-from headway.streaming import trips
+from headway.streaming import fare_match, trips
 
 ORACLE_REPORTS = {
     "stop_facts": apc.stop_facts_job,
@@ -59,6 +59,7 @@ ORACLE_REPORTS = {
     "live_trip_status": trips.live_trip_status_job,
     "ridership_totals": apc.ridership_totals_job,
     "peak_vehicles": operations.peak_vehicles_job,
+    "fare_visit_stream": fare_match.fare_visit_stream_job,
     "route_month_summary": summary.route_month_summary_job,
     "stop_event_deltas": otp.stop_event_deltas_job,
     "otp_trip": otp.otp_trip_job,

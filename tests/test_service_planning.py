@@ -15,7 +15,7 @@ from headway.plans import apc, delays, drift, forecast, load_store, operations,
 from headway.plans.quality import stop_event_dedup
 from headway.sources.schemas import EXTRA_TABLES, TABLES
 from headway.sources.store import latest
-from headway.streaming import trips
+from headway.streaming import fare_match, trips
 from tests.tiny import at, completed, date_key, scheduled, tiny_data
 
 DAY = dt.date(2026, 3, 2)
@@ -207,3 +207,20 @@ def test_totals_equal_the_finer_report(spark):
     totals = apc.ridership_totals(tiny_data(spark, stop_event=rows, **ROUTES))
     found = sorted((r["level"], r["total_boards"]) for r in totals.collect())
     assert found == [("all", 10), ("direction", 4), ("direction", 6), ("month", 10), ("route", 4), ("route", 6), ("trip", 0), ("trip", 4), ("trip", 6)]
+
+
+def test_fares_meet_visits_of_either_order(spark, scratch):
+    data = with_extra(spark, tiny_data(spark), visit_trip=[(1, 10), (2, 20), (3, None)])
+
+    def arrive(rows, paid):
+        for name, new in (("stop_event", rows), ("fare_event", paid)):
+            spark.createDataFrame(new, TABLES[name]).coalesce(1).write.mode("append").parquet(f"{scratch}/{name}")
+        found = fare_match.fare_visit_stream(data, f"{scratch}/stop_event", f"{scratch}/fare_event", f"{scratch}/out", f"{scratch}/state")
+        return {tuple(r) for r in found.collect()}, sorted(tuple(r) for r in latest(spark, f"{scratch}/out/set_aside").collect())
+
+    early, bicycles, lost = (20260302, 77, 2, 1, 6), (20260302, 77, 1, 11, 9), (20260302, 77, 404, 1, 2)
+    first = arrive([call(1, 100, "S1", "0800", boards=12), call(3, 100, "S1", "0800")], [early, early, bicycles, lost])
+    assert first == ({(10, 12, 0, "fare box")}, [early, early, lost])
+    # The visit of the early fares comes, without a count, and a fare of the first visit.
+    second = arrive([call(2, 100, "S1", "0800", boards=None)], [(20260302, 77, 1, 1, 3), lost])
+    assert second == ({(10, 12, 3, None), (20, None, 12, "counter")}, [lost, lost])
