@@ -18,9 +18,8 @@ from pyspark.sql import functions as F
 from headway.llm.shared import checkpointed
 
 GOLDEN = 0.6180339887498949
-#: Tokens in a block at most; small inputs have at least SLOTS slots, down to one token each.
+#: Tokens in a block, whatever the size of the input.
 BLOCK = 1024
-SLOTS = 100_000
 #: Hashed parts of each source for running totals, and cells of the unit interval that slots are looked up in.
 PARTS = 1024
 CELLS = 1024
@@ -67,7 +66,7 @@ def mix(sizes: DataFrame, targets: DataFrame, key: str = "doc_id") -> DataFrame:
     """
     shares = targets.where("target > 0").withColumn("end", F.sum("target").over(Window.orderBy("number")))
     total = F.sum("target").over(Window.orderBy(F.lit(0)).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    block = F.greatest(F.lit(1), F.least(F.lit(BLOCK), F.floor(total / SLOTS))).cast("long")
+    block = F.lit(BLOCK).cast("long")
     shares = shares.select("number", "source_size", F.round("target").cast("long").alias("take"), ((F.col("end") - F.col("target")) / total).alias("low"), (F.col("end") / total).alias("high"), block.alias("block"), F.ceil(total / block).alias("slots"))
     cell = F.explode(F.sequence(F.floor(F.col("low") * CELLS), F.least(F.floor(F.col("high") * CELLS), F.lit(CELLS - 1)))).alias("cell")
     cells = shares.select("*", cell)

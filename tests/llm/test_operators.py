@@ -141,7 +141,7 @@ def test_mix_comes_near_its_targets(docs):
 def test_mixed_texts_hold_what_the_mix_takes(spark, docs, monkeypatch):
     import corpus_pipeline
 
-    monkeypatch.setattr(mixing, "SLOTS", 200)
+    monkeypatch.setattr(mixing, "BLOCK", 35)
     whole = {r["doc_id"]: (r["text"] or "") for r in docs.collect()}
     words = dict.fromkeys(whole, 0)
     for row in corpus_pipeline.mixed_documents(spark, docs, "").collect():
@@ -152,7 +152,7 @@ def test_mixed_texts_hold_what_the_mix_takes(spark, docs, monkeypatch):
 
 
 def test_small_sources_reach_their_targets(spark, monkeypatch):
-    monkeypatch.setattr(mixing, "SLOTS", 20)
+    monkeypatch.setattr(mixing, "BLOCK", 400)
     rows = [(i, prose(400 if i < 20 else 3), None, "large" if i < 20 else f"small{i}") for i in range(60)]
     for row in mixing.mix_sources(spark.createDataFrame(rows, COLUMNS)).groupBy("source_size", "target").agg(F.sum("taken").alias("taken"), F.count("*").alias("rows")).collect():
         sources = row["rows"] if row["source_size"] == 3 else 1
@@ -195,7 +195,12 @@ def test_language_model_counts_and_prefers_known_prose(spark, docs):
     total = sum(len(words) + 1 for i, words in texts.items() if i < 33)
     for i, words in texts.items():
         assert (found[i]["n_tokens"], found[i]["n_known"], found[i]["train_tokens"]) == (len(words) + 1, 1 + sum(w in known for w in words), total)
-    assert all(r["score"] < 0 and r["base_score"] < 0 for r in found.values())
+    assert all(r["score"] < 0 for r in found.values())
+    learned = [w for i, words in texts.items() if i < 33 for w in (*words, "</end>")]
+    counts = {w: learned.count(w) for w in set(learned)}
+    for i, words in texts.items():
+        base = sum(np.log10((counts.get(w, 0) + 1) / (total + len(counts) + 1)) for w in (*words, "</end>"))
+        assert found[i]["base_score"] == pytest.approx(base)
 
 
 def test_attention_model_learns_from_every_text(spark):
@@ -251,3 +256,19 @@ def test_empty_tables(spark, empty):
     assert mixing.mix_sources(empty).count() == 0
     assert licenses.scan_licenses(empty).count() == 0
     assert decontaminate.contained_items(empty, spark.createDataFrame([], "item_id long, text string")).count() == 0
+
+
+@pytest.mark.parametrize("rows", [12, 120])
+def test_slots_are_as_long_at_every_size(spark, rows):
+    table = spark.createDataFrame([(i, prose(400), None, f"s{i % 3}") for i in range(rows)], COLUMNS)
+    lengths = [r["n"] for r in mixing.mixed_texts(table).groupBy("slot", F.pmod("doc_id", F.lit(3))).agg(F.sum(mixing.word_count("text")).alias("n")).collect()]
+    shortened = [n for n in lengths if n % mixing.BLOCK]
+    assert sum(lengths) == rows * 400 and len(shortened) <= 3
+
+
+def test_language_model_without_learning_texts(spark, docs, empty):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], language_model.VOCABULARY), "rb") as file:
+        subwords = language_model.Subwords(file.read())
+    nothing = language_model.score_texts(docs.withColumn("learn", F.lit(False)), "learn", subwords)
+    assert {(r["n_known"], r["train_tokens"], r["base_score"]) for r in nothing.collect()} == {(0, 0, 0.0)}
+    assert language_model.score_texts(empty.withColumn("learn", F.lit(True)), "learn", subwords).count() == 0
