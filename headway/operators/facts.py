@@ -268,6 +268,15 @@ def revenue_trips(data: TransitData, scope: Scope) -> DataFrame:
     )
 
 
+def trip_visits(data: TransitData, trips: DataFrame) -> DataFrame:
+    """Stop visits between the smallest and largest visit key of ``trips``, operated trips by ``completed_key``. Joining
+    the visits' trips implies the range; stated as a filter, it spares the scan all history before and after, where
+    visit keys rise with time. Finding it reads the two columns of visit_trip once more."""
+    linked = data.table("visit_trip").join(trips.select("completed_key"), "completed_key", "left_semi")
+    low, high = linked.agg(F.min("stop_event_key"), F.max("stop_event_key")).first()
+    return data.stop_event.where(F.lit(False) if low is None else F.col("stop_event_key").between(low, high))
+
+
 TRIP_FACTS_COLUMNS = (
     "completed_key", "work_item_key", "full_date", "month_number", "month_name", "day_name",
     "route_short_name", "route_name", "trip_name", "direction_completed", "direction_scheduled",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from headway.config import DEFAULT_SCOPE, Scope
 from headway.functions.arithmetic import mean, pct, ratio_whole
-from headway.operators.facts import revenue_trips
+from headway.operators.facts import revenue_trips, trip_visits
 from headway.plans.jobs import job
 from headway.plans.quality import stop_event_dedup
 from headway.sources.store import job_dir, latest, publish
@@ -24,12 +24,12 @@ def trip_loads(data: TransitData, scope: Scope = DEFAULT_SCOPE, seats: int = SEA
     Trips without a counted load are left out. A vehicle that is unknown, or has no seat count
     above 0, is taken to have ``seats``.
     """
-    counted = data.stop_event.where("passenger_load is not null").select("stop_event_key", "passenger_load")
+    trips = revenue_trips(data, scope).select("completed_key", *ROUTE_GRAIN)
+    counted = trip_visits(data, trips).where("passenger_load is not null").select("stop_event_key", "passenger_load")
     peaks = counted.join(data.table("visit_trip"), "stop_event_key").groupBy("completed_key").agg(
         F.max("passenger_load").alias("peak_load")
     )
     vehicles = data.table("trip_vehicle").where("seat_count > 0").select("completed_key", "seat_count")
-    trips = revenue_trips(data, scope).select("completed_key", *ROUTE_GRAIN)
     factor = F.col("peak_load") / F.coalesce("seat_count", F.lit(seats))
     return (
         trips.join(peaks, "completed_key")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from headway.config import DEFAULT_SCOPE, Scope
 from headway.functions.arithmetic import mean, pct
 from headway.functions.time import seconds_between
-from headway.operators.facts import revenue_trips
+from headway.operators.facts import revenue_trips, trip_visits
 from headway.operators.measures import exact_median
 from headway.plans.apc import stop_facts
 from headway.plans.jobs import job
@@ -53,11 +53,11 @@ def headway_regularity(data: TransitData, scope: Scope = DEFAULT_SCOPE) -> DataF
     deviation of actual minus scheduled gap over the mean scheduled gap.
     """
     points = data.pattern_point.where("is_time_point and stop_code is not null")
-    visits = data.stop_event.where(
+    trips = trip_facts(data, scope).select("completed_key", "full_date", *ROUTE_GRAIN, "direction_completed")
+    visits = trip_visits(data, trips).where(
         "in_between <> 1 and scheduled_depart is not null and actual_depart is not null"
     ).select("stop_event_key", "pattern_point_key", "scheduled_depart", "actual_depart")
     visits = visits.join(data.lookup("pattern_point", points.select("pattern_point_key", "stop_code")), "pattern_point_key")
-    trips = trip_facts(data, scope).select("completed_key", "full_date", *ROUTE_GRAIN, "direction_completed")
     linked = visits.join(data.table("visit_trip"), "stop_event_key")
     first = F.min_by(F.struct("scheduled_depart", "actual_depart"), F.struct("scheduled_depart", "stop_event_key"))
     served = linked.groupBy("completed_key", "stop_code").agg(first.alias("at")).select("completed_key", "stop_code", "at.*")

@@ -9,7 +9,7 @@ import re
 
 import pytest
 
-from headway.plans import apc, fares, operations, otp, profiles, quality
+from headway.plans import apc, fares, loads, operations, otp, profiles, quality, service
 from headway.sources.tables import TransitData
 
 
@@ -76,11 +76,13 @@ FACT_SCANS = {
     "ridership_trend": (fares.ridership_trend, "fare_event", "event_date_key"),
     "daily_fares": (profiles.daily_fares, "fare_event", "event_date_key"),
     "runtime_trip": (operations.runtime_trip, "scheduled_work", "scheduled_date_key"),
+    "headway_regularity": (service.headway_regularity, "stop_event", "stop_event_key"),
+    "trip_loads": (loads.trip_loads, "stop_event", "stop_event_key"),
 }
 
 
 @pytest.mark.parametrize("name", sorted(FACT_SCANS))
-def test_fare_and_schedule_scans_push_the_window(data, name):
+def test_fact_scans_push_the_window(data, name):
     report, table, key = FACT_SCANS[name]
     (scan,) = _scans(_plan(report(data)), table)
     pushed = re.search(r"PushedFilters: \[(.*?)\], ReadSchema", scan).group(1)
