@@ -1,18 +1,21 @@
 """Licence statements in texts, found by their likeness to templates: notices of a sentence and full licence texts.
 
 A text is normalised to lower-case words of letters and digits, across its line breaks. The likeness of a stretch of
-words to a template is the Dice coefficient of their sets of word bigrams, 2 * shared / (size + size). A coefficient
-of t needs sizes within a factor of (2 - t) / t of each other and t / (2 - t) of the template's bigrams, so that a
-template is only looked for in texts that hold so many of them. There, stretches that begin and end with a bigram of
-the template are compared, up to its own length and up to the greatest length that can be like it. All steps are
-DataFrame operations on one read of the texts, without a shuffle. The templates are part of the plan, so there should
-be hundreds at most.
+words to a template is the Dice coefficient of their word bigrams, 2 * shared / (length + length); a bigram is shared
+as often as both have it. A coefficient of t needs t / (2 - t) of the template's bigrams within (2 - t) / t times its
+length, so a template is only compared where a text holds so many of them that close together.
+
+There every beginning is tried with every end. A stretch gains by each bigram of the template next to it that it does
+not yet hold often enough, so the best ones never begin between two neighbouring bigrams that both occur no more often
+nearby than in the template: a copy of a long licence has few beginnings to try. All steps are DataFrame operations on
+one read of the texts, without a shuffle. The templates are part of the plan, so there should be hundreds at most.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Callable, Mapping
 from pathlib import Path
 
@@ -37,8 +40,6 @@ TEMPLATES = {
 }
 TEMPLATES |= {f"{path.stem} text": path.read_text() for path in sorted((Path(__file__).parent / "license_texts").glob("*.txt"))}
 LIKENESS = 0.8
-#: Beginnings of stretches that a template is compared with, for as many bigrams as it has; below that, all are.
-STARTS = 64
 
 
 def _bigrams(text: str) -> list[str]:
@@ -55,59 +56,88 @@ def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), use), 1)
 
 
+def _listed(grams: list[str]) -> str:
+    return ", ".join(f"'{gram}'" for gram in grams)
+
+
+def _apart(found: Column) -> Column:
+    """Of an array of stretches, best first, those that overlap none before them."""
+    def add(kept: Column, x: Column) -> Column:
+        taken = F.exists(kept, lambda k: (k["first"] <= x["last"]) & (x["first"] <= k["last"]))
+        return F.when(taken, kept).otherwise(F.concat(kept, F.array(x)))
+
+    return F.aggregate(found, F.slice(found, 1, 0), add)
+
+
+def _statements(name: str, grams: list[str], likeness: float) -> Column:
+    """The stretches of `held`, a text's bigrams with their places, that are like one template; null if none can be."""
+    size = len(grams)
+    longest = math.floor(size * (2 - likeness) / likeness + 1e-9)
+    least = math.ceil(size * likeness / (2 - likeness) - 1e-9)
+    levels: dict[int, list[str]] = {}
+    for gram, count in sorted(Counter(grams).items()):
+        levels.setdefault(count, []).append(gram)
+    most = " ".join(f"when x.gram in ({_listed(own)}) then {count}" for count, own in sorted(levels.items()))
+    own = F.expr(f"filter(transform(held, x -> struct(x.gram, x.at, case {most} end as most)), x -> x.most is not null)")
+
+    def crowded(own: Column) -> Column:
+        near = F.exists(F.transform(own, lambda x, i: F.get(own, i + (least - 1))["at"] < x["at"] + longest), lambda x: F.coalesce(x, F.lit(False)))
+        return F.when(near, _bound(F.sort_array(own), placed))
+
+    def placed(own: Column) -> Column:
+        """Adds to each place where its bigram has occurred, and will have, as often again as in the template."""
+        def same(x: Column, other: Column, none: int) -> Column:
+            return F.when(other["gram"] == x["gram"], other["at"]).otherwise(none)
+
+        around = F.transform(own, lambda x, i: F.struct(x["at"].alias("at"), same(x, F.get(own, i - x["most"]), -1 - longest).alias("back"), same(x, F.get(own, i + x["most"]), 2**31 - 1).alias("ahead")))
+        return _bound(F.sort_array(around), compared)
+
+    def compared(hits: Column) -> Column:
+        def best(x: Column, i: Column) -> Column:
+            before = F.get(hits, i - 1)
+            joined = (before["at"] == x["at"] - 1) & (before["ahead"] > before["at"] + longest) & (x["back"] < x["at"] - longest)
+            enough = F.get(hits, i + (least - 1))["at"] < x["at"] + longest
+            return F.when(enough & ~F.coalesce(joined, F.lit(False)), ends(x["at"], F.slice(hits, i + 1, longest)))
+
+        def ends(start: Column, following: Column) -> Column:
+            def add(a: Column, x: Column) -> Column:
+                shared = a["shared"] + F.when(x["back"] < start, 1).otherwise(0)
+                dice = 2 * shared / (x["at"] - start + (1 + size))
+                better = (x["at"] < start + longest) & (dice > -a["unlike"])
+                kept = F.when(better, F.struct((-dice).alias("unlike"), start.alias("first"), x["at"].alias("last"), (-shared).alias("order"))).otherwise(a["best"])
+                return F.struct(shared.alias("shared"), F.when(better, -dice).otherwise(a["unlike"]).alias("unlike"), kept.alias("best"))
+
+            nothing = F.struct(F.lit(0.0).alias("unlike"), start.alias("first"), start.alias("last"), F.lit(0).alias("order"))
+            return F.aggregate(following, F.struct(F.lit(0).alias("shared"), F.lit(0.0).alias("unlike"), nothing.alias("best")), add, lambda a: a["best"])
+
+        # Sorted upwards, the most similar comes first.
+        like = F.array_sort(F.filter(F.transform(hits, best), lambda x: x["unlike"] <= -likeness))
+        return F.transform(_bound(like, _apart), lambda x: F.struct(x["order"].alias("order"), x["unlike"].alias("unlike"), F.lit(name).alias("license"), x["first"].alias("first"), x["last"].alias("last")))
+
+    return F.when(F.size("held") >= least, _bound(own, crowded))
+
+
 def scan_licenses(docs: DataFrame, templates: Mapping[str, str] = TEMPLATES, likeness: float = LIKENESS, key: str = "doc_id", text: str = "text") -> DataFrame:
     """`key`, `line` (from 0), `license` and `likeness` of each licence statement; `line` is where it begins.
 
-    Of stretches that overlap, the one that shares most with its template counts, of equals the most similar, then the
-    first by name. Null texts and texts or templates of fewer than two words are like nothing; repeated statements and
-    rows are reported each time.
+    Of stretches like one template that overlap, the most similar counts, then the first. Of different templates' that
+    overlap, the one that shares most with its template counts, then the most similar, then the first by name. Null
+    texts and texts or templates of fewer than two words are like nothing; repeated statements and rows are reported
+    each time.
     """
     known = {name: grams for name, grams in ((n, _bigrams(t)) for n, t in sorted(templates.items())) if grams}
     if not known:
         return docs.select(key, F.lit(0).alias("line"), F.lit("").alias("license"), F.lit(0.0).alias("likeness")).where(F.lit(False))
-    spread = (2 - likeness) / likeness
-    least = {name: math.ceil(len(set(grams)) / spread - 1e-9) for name, grams in known.items()}
 
     # A generator of one row keeps the optimizer from repeating costly expressions where their results are read.
     rows = docs.select(key, F.col(text).alias("said"), F.explode(F.array(_words(F.col(text)))).alias("words")).where("size(words) > 1")
     pairs = F.zip_with(F.slice("words", 1, F.size("words") - 1), F.slice("words", 2, F.size("words") - 1), lambda a, b: F.concat(a, F.lit(" "), b))
     rows = rows.select(key, "said", F.explode(F.array(pairs)).alias("pairs"))
-    every = ", ".join(f"'{gram}'" for gram in sorted(set().union(*known.values())))
-    held = F.expr(f"filter(transform(pairs, (gram, at) -> struct(gram, at)), x -> x.gram in ({every}))")
-    rows = rows.select(key, "said", "pairs", F.explode(F.array(held)).alias("held")).where(F.size("held") >= min(least.values()))
-    rows = rows.select(key, "said", "pairs", "held", F.explode(F.array(F.array_distinct("held.gram"))).alias("kinds"))
-
-    def fitting(name: str, grams: list[str]) -> Column:
-        own = F.split(F.lit("|".join(sorted(set(grams)))), "[|]")
-        template = F.struct(F.lit(name).alias("license"), own.alias("grams"), F.lit(len(grams)).alias("length"))
-        return F.when((F.size("kinds") >= least[name]) & (F.size(F.array_intersect("kinds", own)) >= least[name]), template)
-
-    def stretches(template: Column) -> Column:
-        hits = F.transform(F.filter("held", lambda x: F.array_contains(template["grams"], x["gram"])), lambda x: x["at"])
-        return _bound(hits, lambda hits: around(template, hits))
-
-    def around(template: Column, hits: Column) -> Column:
-        step = F.greatest(F.lit(1), F.floor(template["length"] / STARTS))
-        starts = F.filter(hits, lambda _, i: i % step == 0)
-
-        def compared(start: Column, width: Column) -> Column:
-            last = F.array_max(F.filter(hits, lambda h: (h >= start) & (h < start + width)))
-            return _bound(last, lambda last: _bound(F.array_distinct(F.slice("pairs", start + 1, last - start + 1)), lambda own: _bound(F.size(F.array_intersect(own, template["grams"])), lambda shared: found(start, last, F.size(own), shared))))
-
-        def found(start: Column, last: Column, size: Column, shared: Column) -> Column:
-            # Sorted upwards, the best comes first.
-            dice = 2 * shared / (size + F.size(template["grams"]))
-            return F.struct((-shared).alias("order"), (-dice).alias("unlike"), template["license"].alias("license"), start.alias("first"), last.alias("last"))
-
-        widths = F.array(template["length"], F.ceil(template["length"] * spread).cast("int"))
-        every = F.flatten(F.transform(starts, lambda start: F.transform(widths, lambda width: compared(start, width))))
-        return F.filter(every, lambda x: x["unlike"] <= -likeness)
-
-    candidates = F.filter(F.array(*(fitting(n, g) for n, g in known.items())), lambda x: x.isNotNull())
-    rows = rows.select(key, "said", "pairs", "held", F.explode(F.array(candidates)).alias("templates")).where(F.size("templates") > 0)
-    rows = rows.select(key, "said", F.explode(F.array(F.array_sort(F.flatten(F.transform("templates", stretches))))).alias("found")).where(F.size("found") > 0)
-    apart = F.aggregate("found", F.slice("found", 1, 0), lambda kept, x: F.when(F.exists(kept, lambda k: (k["first"] <= x["last"]) & (x["first"] <= k["last"])), kept).otherwise(F.concat(kept, F.array(x))))
-    rows = rows.select(key, "said", F.explode(apart).alias("found"))
+    held = F.expr(f"filter(transform(pairs, (gram, at) -> struct(gram, at)), x -> x.gram in ({_listed(sorted(set().union(*known.values())))}))")
+    rows = rows.select(key, "said", F.explode(F.array(held)).alias("held")).where("size(held) > 0")
+    found = F.flatten(F.filter(F.array(*(_statements(n, g, likeness) for n, g in known.items())), lambda x: x.isNotNull()))
+    rows = rows.select(key, "said", F.explode(F.array(F.array_sort(found))).alias("found")).where("size(found) > 0")
+    rows = rows.select(key, "said", F.explode(_apart(F.col("found"))).alias("found"))
     sizes = F.transform(F.split("said", "\n"), lambda line: F.size(_words(line)))
     # Words are counted off line by line until the statement's first one is reached.
     begin = F.struct(F.col("found.first").alias("left"), F.lit(0).alias("line"))

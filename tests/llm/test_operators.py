@@ -5,6 +5,8 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -68,6 +70,61 @@ def test_licenses_across_lines_and_inside_paragraphs(spark):
     assert len([f for f in found if f[0] < 3]) == 4
 
 
+def like_stretches(text, templates, least=0.8):
+    """All stretches of a text compared with all templates: line, licence and likeness of those that count."""
+    words = [(w, n) for n, line in enumerate(text.split("\n")) for w in re.sub("[^a-z0-9]+", " ", line.lower()).split()]
+    grams = [f"{a} {b}" for (a, _), (b, _) in zip(words, words[1:])]
+    every = []
+    for name, said in templates.items():
+        whole = Counter(licenses._bigrams(said))
+        found = []
+        for first in range(len(grams)):
+            best = (0, first, first, 0)
+            for last in range(first, len(grams)):
+                shared = (Counter(grams[first : last + 1]) & whole).total()
+                best = min(best, (-2 * shared / (last - first + 1 + whole.total()), first, last, -shared))
+            found.append(best)
+        kept = []
+        for x in sorted(x for x in found if x[0] <= -least):
+            if all(x[2] < k[1] or k[2] < x[1] for k in kept):
+                kept.append(x)
+        every += [(shared, dice, name, first, last) for dice, first, last, shared in kept]
+    kept = []
+    for x in sorted(every):
+        if all(x[4] < k[3] or k[4] < x[3] for k in kept):
+            kept.append(x)
+    return {(words[first][1], name, round(-dice, 9)) for _, dice, name, first, _ in kept}
+
+
+def test_licenses_equal_all_stretches(spark):
+    templates = {n: t for n, t in licenses.TEMPLATES.items() if len(t) < 200} | {"rounds": "to be or not to be or not to be that is to be", "short": "or not to be"}
+    names, texts = sorted(templates), []
+    for _ in range(120):
+        parts = []
+        for _ in range(RANDOM.randint(1, 4)):
+            said = templates[RANDOM.choice(names)].split()
+            for _ in range(RANDOM.randint(0, 3)):  # words lost, added or changed
+                at = RANDOM.randrange(len(said))
+                said[at : at + RANDOM.randint(0, 1)] = RANDOM.choice([[], ["moss"], [RANDOM.choice(said)]])
+            stray = templates[RANDOM.choice(names)].split()[: RANDOM.randint(0, 3)]
+            parts += [*stray, *prose(RANDOM.randint(0, 4)).split(), "\n", *said, *prose(RANDOM.randint(0, 3)).split(), *stray]
+        texts.append(" ".join(parts))
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {i: set() for i in range(len(texts))}
+    for r in licenses.scan_licenses(rows, templates).collect():
+        found[r["doc_id"]].add((r["line"], r["license"], round(r["likeness"], 9)))
+    assert found == {i: like_stretches(t, templates) for i, t in enumerate(texts)}
+
+
+def test_full_license_after_other_prose(spark):
+    full = licenses.TEMPLATES["Apache-2.0 text"]
+    text = "subject to the terms and conditions of the letter\n" * 10 + full + "\n" + full
+    rows = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    first = next(n for n, line in enumerate(full.split("\n")) if line.strip())
+    found = [(r["line"], r["license"], r["likeness"]) for r in licenses.scan_licenses(rows).orderBy("line").collect()]
+    assert found == [(10 + first, "Apache-2.0 text", 1.0), (11 + first + full.count("\n"), "Apache-2.0 text", 1.0)]
+
+
 def test_quality_of_held_out_texts(spark):
     rows = [(i, prose(30) if i % 3 else " ".join(f"{w}###" for w in prose(30).split()), int(i % 3 > 0)) for i in range(150)]
     table = spark.createDataFrame(rows, "doc_id long, text string, label int")
