@@ -26,6 +26,8 @@ DIMENSIONS = 1024
 UNKNOWN = "und"
 #: Letters share this many vectors; 0 stands for a gap between words.
 LETTERS = 4096
+#: Distinct trigrams whose vectors are held at once.
+BLOCK = 16384
 
 
 @lru_cache(1)
@@ -63,16 +65,20 @@ def _bound(grams: np.ndarray) -> np.ndarray:
     return first[grams >> 24] * second[(grams >> 12) & 4095] * third[grams & 4095]
 
 
-def _bundles(column: pa.Array) -> np.ndarray:
-    """The vector of each text; zeros where it has no letter."""
-    rows, grams, counts = _trigrams(column)
+def _bundles(rows: np.ndarray, grams: np.ndarray, weights: np.ndarray, count: int) -> np.ndarray:
+    """For each of `count` rows the weighted sum of its trigrams' vectors; zeros where it has none.
+
+    At most BLOCK distinct trigrams are bound at once, so that memory doesn't grow with their number.
+    """
     distinct, place = np.unique(grams, return_inverse=True)
-    bound = _bound(distinct).astype(np.float32)
-    out = np.zeros((len(column), DIMENSIONS), dtype=np.float32)
-    borders = np.searchsorted(rows, np.arange(len(column) + 1))
-    for row in np.flatnonzero(np.diff(borders)):
-        part = slice(borders[row], borders[row + 1])
-        out[row] = counts[part].astype(np.float32) @ bound[place[part]]
+    out = np.zeros((count, DIMENSIONS), dtype=np.float32)
+    for low in range(0, len(distinct), BLOCK):
+        bound = _bound(distinct[low : low + BLOCK]).astype(np.float32)
+        own = np.flatnonzero((place >= low) & (place < low + BLOCK))
+        borders = np.searchsorted(rows[own], np.arange(count + 1))
+        for row in np.flatnonzero(np.diff(borders)):
+            part = own[borders[row] : borders[row + 1]]
+            out[row] += weights[part].astype(np.float32) @ bound[place[part] - low]
     return out
 
 
@@ -90,7 +96,7 @@ def learn_prototypes(labelled: DataFrame, text: str = "text", lang: str = "lang"
             names = np.array(batch.column(1).to_pylist(), dtype=object)[rows]
             for name in set(names):
                 own, place = np.unique(grams[names == name], return_inverse=True)
-                vector = np.bincount(place, weights[names == name]).astype(np.float32) @ _bound(own).astype(np.float32)
+                vector = _bundles(np.zeros(len(own), int), own, np.bincount(place, weights[names == name]), 1)[0]
                 sums[name] = sums.get(name, 0) + vector.astype(np.float64)
         for name, vector in sums.items():
             columns = [pa.array([name] * DIMENSIONS), pa.array(range(DIMENSIONS), pa.int32()), pa.array(vector)]
@@ -119,7 +125,7 @@ def identify_language(docs: DataFrame, prototypes: dict[str, np.ndarray], text:
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches, text):
-            vectors = _bundles(batch.column(len(others)))
+            vectors = _bundles(*_trigrams(batch.column(len(others))), batch.num_rows)
             norms = np.linalg.norm(vectors, axis=1)
             known = (norms > 0) & bool(names)
             cosines = vectors @ matrix.T / np.maximum(norms, 1e-12)[:, None] if names else np.zeros((len(norms), 1))

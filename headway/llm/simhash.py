@@ -3,9 +3,9 @@
 A fingerprint bit is the majority of that bit over the XXH64 values (seed 42) of the text's word shingles.
 Equal fingerprints are merged first, so copies cost nothing further. Two fingerprints at most `radius` bits
 apart agree in all but `radius` of their bands of bits; every choice of agreeing bands deals the fingerprints
-into buckets, and each bucket is compared exactly in tiles: exclusive-or and bit counts of whole numpy arrays,
-without the tile pairs whose population counts differ by more than the radius. A large bucket is spread over
-many tasks, one for each pair of its parts.
+into buckets. Sorted by bucket and population count, the fingerprints are compared exactly in tiles: exclusive-or and
+bit counts of whole numpy arrays, without the tile pairs of different buckets and those whose population counts
+differ by more than the radius. A large bucket is spread over many tasks, one for each pair of its parts.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ SEED = 42
 #: Fingerprints in one part of a bucket, about; larger buckets are split.
 PART = 4096
 #: Fingerprints on either side of one exclusive-or.
-TILE = 512
+TILE = 256
 
 
 def _majority(values: Iterator[int], count: int) -> int:
@@ -75,22 +75,31 @@ def _masks(radius: int) -> list[int]:
     return [sum(x) for x in combinations(bits, len(bands) - radius)]
 
 
-def _near_pairs(values: np.ndarray, other: np.ndarray | None, radius: int) -> tuple[np.ndarray, np.ndarray]:
-    """Indices of the pairs at most `radius` bits apart, in `values` or between it and `other`."""
-    own = other is None
-    other = values if own else other
-    a, b = (np.argsort(np.bitwise_count(v), kind="stable") for v in (values, other))
-    ones, twos = np.bitwise_count(values[a]).astype(int), np.bitwise_count(other[b]).astype(int)
-    left, right = [], []
-    for i in range(0, len(a), TILE):
-        rows = slice(i, i + TILE)
-        low, high = np.searchsorted(twos, (ones[rows][0] - radius, ones[rows][-1] + radius + 1))
-        for j in range(max(low, i) if own else low, high, TILE):
-            columns = slice(j, min(j + TILE, high))
-            x, y = np.nonzero(np.bitwise_count(values[a[rows]][:, None] ^ other[b[columns]][None, :]) <= radius)
-            left.append(a[i + x])
-            right.append(b[j + y])
-    return (np.concatenate(left), np.concatenate(right)) if left else (np.zeros(0, int), np.zeros(0, int))
+def _tiles(ones: np.ndarray, bucket: np.ndarray, radius: int) -> Iterator[tuple[slice, slice]]:
+    """Pairs of tiles to compare, of rows sorted by bucket and by `ones`, their numbers of set bits.
+
+    A tile may hold many small buckets. It meets itself and the later tiles that go on with its last bucket, up to
+    the first whose rows all have over `radius` bits more.
+    """
+    place = bucket * 128 + ones
+    ends = np.searchsorted(place, place + radius, side="right")
+    for i in range(0, len(ones), TILE):
+        last = min(i + TILE, len(ones))
+        for j in range(i, int(ends[last - 1]), TILE):
+            yield slice(i, last), slice(j, min(j + TILE, len(ones)))
+
+
+def _near_pairs(values: np.ndarray, bucket: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
+    """Indices of pairs at most `radius` bits apart: all within the same one of the numbered buckets, and maybe others."""
+    ones = np.bitwise_count(values).astype(np.int64)
+    order = np.lexsort((ones, bucket))
+    values = values[order]
+    left, right = [np.zeros(0, int)], [np.zeros(0, int)]
+    for rows, columns in _tiles(ones[order], bucket[order], radius):
+        x, y = np.nonzero(np.bitwise_count(values[rows][:, None] ^ values[columns][None, :]) <= radius)
+        left.append(order[rows.start + x])
+        right.append(order[columns.start + y])
+    return np.concatenate(left), np.concatenate(right)
 
 
 def _forest(values: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -121,7 +130,7 @@ def near_links(prints: DataFrame, radius: int = 2, fingerprint: str = "fingerpri
     shared = dealt.join(sizes.select("mask", "bucket", parts), ["mask", "bucket"])
     part = F.pmod(F.xxhash64("value"), "parts").cast("int")
     pairs = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda k: F.struct(F.least(k, "part").alias("x"), F.greatest(k, "part").alias("y")))
-    shared = shared.withColumn("part", part).select("mask", "bucket", "value", "part", F.explode(pairs).alias("pair")).select("*", "pair.x", "pair.y").drop("pair")
+    shared = shared.withColumn("part", part).select("mask", "bucket", "value", F.explode(pairs).alias("pair")).select("mask", "bucket", "value", "pair.*")
     where = ["mask", "bucket", "x", "y"]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,26 +148,9 @@ def near_links(prints: DataFrame, radius: int = 2, fingerprint: str = "fingerpri
     def links(rows: pa.Table, keys: np.ndarray) -> Iterator[pa.RecordBatch]:
         if not rows.num_rows:
             return
-        values, part = rows.column("value").to_numpy(), rows.column("part").to_numpy()
-        bits = values.view(np.uint64)
-        cuts = np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1
-        starts, stops = np.concatenate(([0], cuts)), np.concatenate((cuts, [len(values)]))
-        left, right = [], []
-        small = stops - starts <= 16
-        for step in range(1, 16):  # small buckets all at once, each value with the one `step` rows on
-            i = np.repeat(np.where(small, stops, starts), stops - starts)
-            at = np.flatnonzero(np.arange(len(values)) + step < i)
-            near = at[np.bitwise_count(bits[at] ^ bits[at + step]) <= radius]
-            left.append(near)
-            right.append(near + step)
-        for start, stop in zip(starts[~small], stops[~small]):
-            x, y = keys[2, start], keys[3, start]
-            own = np.arange(start, stop)
-            one, two = own[part[start:stop] == x], own[part[start:stop] == y]
-            i, j = _near_pairs(bits[one], None if x == y else bits[two], radius)
-            left.append(one[i])
-            right.append(two[j])
-        a, b = np.concatenate(left), np.concatenate(right)
+        values = rows.column("value").to_numpy()
+        bucket = np.concatenate(([0], np.cumsum((keys[:, 1:] != keys[:, :-1]).any(axis=0))))
+        a, b = _near_pairs(values.view(np.uint64), bucket, radius)
         distinct, place = np.unique(values, return_inverse=True)
         a, b = _forest(distinct, place[a], place[b])
         yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])

@@ -185,6 +185,33 @@ def test_near_links_in_a_split_bucket(spark, monkeypatch):
     assert found == {v: g for v, g in group.items() if v != g}
 
 
+def test_tiles_cover_all_near_pairs_and_skip_others(monkeypatch):
+    monkeypatch.setattr(simhash, "TILE", 8)
+    draw = np.random.default_rng(3)
+    base = draw.integers(0, 2**63, 40, dtype=np.uint64)
+    values = np.concatenate([base, base ^ np.uint64(5), draw.integers(0, 2**10, 300, dtype=np.uint64)])
+    bucket = np.concatenate([np.arange(40), np.arange(40), np.full(300, 40)])
+    found = {(i, j) for i, j in zip(*simhash._near_pairs(values, bucket, 2))}
+    near = {(i, j) for i in range(len(values)) for j in range(i) if bucket[i] == bucket[j] and int(values[i] ^ values[j]).bit_count() <= 2}
+    assert all((i, j) in found or (j, i) in found for i, j in near)
+    assert all(int(values[i] ^ values[j]).bit_count() <= 2 for i, j in found)
+    order = np.lexsort((np.bitwise_count(values), bucket))
+    tiles = list(simhash._tiles(np.bitwise_count(values[order]).astype(int), bucket[order], 2))
+    whole = [range(i, 48) for i in range(48)]
+    assert len(tiles) < sum(map(len, whole)) / 2
+    assert any(a.start >= 80 and b.start - a.start > 8 for a, b in tiles) and not any(a.start < 72 and b.start > a.start + 8 for a, b in tiles)
+
+
+def test_bundles_in_blocks_equal_those_at_once(monkeypatch):
+    draw = np.random.default_rng(5)
+    rows, grams, weights = np.sort(draw.integers(0, 9, 500)), draw.integers(0, 2**36, 500), draw.integers(1, 5, 500)
+    whole = language_id._bundles(rows, grams, weights, 10)
+    expected = [sum((w * language_id._bound(np.array([g]))[0].astype(int) for r, g, w in zip(rows, grams, weights) if r == row), np.zeros(1024)) for row in range(10)]
+    assert (whole == np.array(expected)).all()
+    monkeypatch.setattr(language_id, "BLOCK", 7)
+    assert (language_id._bundles(rows, grams, weights, 10) == whole).all()
+
+
 def test_mix_comes_near_its_targets(docs):
     rows = mixing.mix_sources(docs).collect()
     assert len(rows) == docs.count()
