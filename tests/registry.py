@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from headway.plans import (
-    accessibility, apc, delays, fares, loads, operations, otp, profiles, quality, service, summary, transfers, visits,
+    accessibility, apc, delays, fares, loads, operations, otp, profiles, quality, service, summary, timetable, transfers,
+    visits,
 )
 from headway.sources import ingest
 from headway.streaming import fare_match, trips
@@ -55,6 +56,7 @@ ORACLE_REPORTS = {
     "missed_connections": transfers.missed_connections_job,
     "passenger_flows": transfers.passenger_flows_job,
     "delay_propagation": delays.delay_propagation_job,
+    "timetable_feed": timetable.timetable_feed_job,
     "clean_stop_visits": visits.clean_stop_visits_job,
     "live_trip_status": trips.live_trip_status_job,
     "ridership_totals": apc.ridership_totals_job,

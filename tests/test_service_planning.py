@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from headway.config import DateWindow, Scope
-from headway.plans import apc, delays, drift, forecast, load_store, operations, reachability, transfers, visits
+from headway.plans import apc, delays, drift, forecast, load_store, operations, reachability, timetable, transfers, visits
 from headway.plans.quality import stop_event_dedup
 from headway.sources.schemas import EXTRA_TABLES, TABLES
 from headway.sources.store import latest
@@ -224,3 +224,25 @@ def test_fares_meet_visits_of_either_order(spark, scratch):
     # The visit of the early fares comes, without a count, and a fare of the first visit.
     second = arrive([call(2, 100, "S1", "0800", boards=None)], [(20260302, 77, 1, 1, 3), lost])
     assert second == ({(10, 12, 3, None), (20, None, 12, "counter")}, [lost, lost])
+
+
+def test_timetable_feed(spark, tmp_path):
+    evening = dt.datetime(2026, 3, 2, 23, 50)
+    plan = [scheduled(1, DAY, "T1", "0800", 30), scheduled(2, DAY, "T2", "2350", 30), (3, date_key(DAY), 1, 101, 7, 1, "T, \"3\"", at(DAY, "0900"), None)]
+    rows = [call(1, 100, "S1", "0801", point=1000), call(2, 100, "S2", "0820", point=1001)]
+    rows += [call(3, 100, "S1", evening + dt.timedelta(minutes=5), point=1000), call(4, 100, "S1", evening + dt.timedelta(minutes=1, seconds=0.7), point=1000)]
+    points = [(1000, 100, 4, "S1", True), (1001, 100, 9, "S2", None), (1002, 100, 9, "S3", False)]
+    data = tiny_data(spark, stop_event=rows, scheduled_work=plan, completed_work=[completed(11, 1, DAY, "0800", 30), completed(12, 2, DAY, "2350", 30)], pattern_point=points)
+    data = with_extra(spark, data, visit_trip=[(1, 11), (2, 11), (3, 12), (4, 12)])
+    found = {tuple(r)[1:] for r in timetable.timetable_feed(data, str(tmp_path)).collect()}
+    assert found == {
+        (1, 1, "S1", "08:01:00", "08:01:00", 1), (1, 2, "S2", "08:20:00", "08:20:00", 0), (1, 3, "S3", None, None, 0),
+        (2, 1, "S1", "23:51:00", "23:51:00", 1), (2, 2, "S2", "24:10:00", "24:10:00", 0), (2, 3, "S3", None, None, 0),
+    }
+    feed = {name: [tuple(r) for r in spark.read.csv(f"{tmp_path}/feed/*/{name}", header=True, escape='"').collect()] for name in ("routes", "trips", "calendar_dates", "problems", "stop_times")}
+    assert feed["routes"] == [("10", "10", "Harbor – Uptown", "3")] and feed["calendar_dates"] == [("20260302", "20260302", "1")]
+    assert ("10", "20260302", "3", 'T, "3"') in feed["trips"] and len(feed["trips"]) == 3 and len(feed["stop_times"]) == 6
+    assert set(feed["problems"]) == {("1", "missing times"), ("2", "missing times"), ("3", "no stops")}
+    times = spark.createDataFrame([(5, 1, "08:00:00", "08:01:00"), (5, 2, "08:00:30", None), (6, 2, "24:00:00", "24:00:00"), (6, 1, "23:00:00", "23:00:00")], "trip_id long, stop_sequence int, arrival_time string, departure_time string")
+    problems = timetable.timetable_problems(times, times)
+    assert {tuple(r) for r in problems.collect()} == {(5, "missing times"), (5, "times running backwards")}
