@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headway.llm.buffers import LOWER, chunks, shingle_hashes, utf8, word_hashes, words
+from headway.llm.shared import row_key, set_apart
 
 SHINGLE = 5
 CONTAINMENT = 0.8
@@ -123,9 +124,12 @@ def _search(docs: DataFrame, rows: list, key: str, item_key: str, text: str, con
     return docs.select(key, F.col(text).alias("text")).mapInArrow(search, schema)
 
 
-def without_items(docs: DataFrame, items: DataFrame, key: str = "doc_id") -> DataFrame:
-    """The rows of `docs` that contain none of `items`."""
-    return docs.join(contained_items(docs, items, key).select(key).distinct(), key, "left_anti")
+def without_items(docs: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """The rows of `docs` that contain none of `items`. Rows without a key, or that share one, are judged by themselves."""
+    own = set_apart(docs)
+    own = own.withColumn("row_key", row_key(own, f"own_{key}"))
+    found = contained_items(own.select("row_key", F.col(f"own_{text}").alias(text)), items, "row_key", text=text).select("row_key").distinct()
+    return own.join(found, "row_key", "left_anti").drop("row_key").toDF(*docs.columns)
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from headway.llm.buffers import CHUNK_BYTES, chunks, utf8, word_hashes, words
 from headway.llm.language_id import in_fold
-from headway.llm.shared import lowest
+from headway.llm.shared import lowest, set_apart
 
 FEATURES = 1 << 16
 NGRAMS = (1, 2, 3)
@@ -151,6 +151,12 @@ def score_quality(docs: DataFrame, model: QualityModel, text: str = "text", thre
     return docs.select(*kept).mapInArrow(scores, docs.select(*kept, F.lit(0.0).alias("score"), F.lit(0).alias("predicted")).schema)
 
 
+def accepted(docs: DataFrame, model: QualityModel, text: str = "text") -> DataFrame:
+    """The rows of `docs` whose texts are predicted to be good, their columns unchanged."""
+    found = score_quality(set_apart(docs), model, f"own_{text}").where("predicted = 1")
+    return found.select(*(F.col(f"own_{c}").alias(c) for c in docs.columns))
+
+
 def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Text and quality label of the documents that may be learned from; of repeated labels the largest counts."""
     usable = labels.where(~in_fold("doc_id", 5, 0)).groupBy("doc_id").agg(F.max("quality").alias("label")).where("label is not null")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from headway.sources.store import work_dir
@@ -30,3 +30,17 @@ def lowest(rows: DataFrame, turn: str, count: int) -> DataFrame:
     """
     last = rows.select(turn).orderBy(turn).limit(count).agg(F.max(turn)).first()[0]
     return rows.where(F.lit(False) if last is None else F.col(turn) <= last)
+
+
+def row_key(docs: DataFrame, key: str) -> Column:
+    """Tells rows apart whose `key` is null or repeated: only rows alike in every column share one.
+
+    Ordered by `key`, rows without one last. Maps, which Spark does not hash, are not looked at.
+    """
+    hashed = [F.col(name) for name, kind in docs.dtypes if "map<" not in kind and kind != "variant"]
+    return F.struct(F.col(key).isNull().alias("lacking"), F.col(key).alias("key"), F.xxhash64(*hashed).alias("row"))
+
+
+def set_apart(docs: DataFrame) -> DataFrame:
+    """`docs` with `own_` before each column's name, so that an operator's new columns replace none."""
+    return docs.toDF(*(f"own_{c}" for c in docs.columns))

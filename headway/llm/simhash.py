@@ -21,7 +21,7 @@ from xxhash import xxh64_intdigest
 
 from headway.llm.buffers import LOWER, chunks, utf8
 from headway.llm.links import components
-from headway.llm.shared import checkpointed
+from headway.llm.shared import checkpointed, row_key, set_apart
 
 SEED = 42
 #: Fingerprints in one part of a bucket, about; larger buckets are split.
@@ -174,6 +174,21 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
     return prints.join(firsts.join(smallest, "root").select("fingerprint", "component_id"), "fingerprint").select(key, "fingerprint", "component_id")
 
 
+def without_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 3, radius: int = 2) -> DataFrame:
+    """Of each group of near duplicates the row with the smallest key, its columns unchanged.
+
+    Rows without a key, or that share one, are rows of their own; a row without a key stays only where its group has
+    no other. Null texts and texts without words are one group.
+    """
+    own = set_apart(docs)
+    own = own.withColumn("row_key", row_key(own, f"own_{key}"))
+    groups = near_duplicates(own, "row_key", f"own_{text}", shingle, radius)
+    firsts = checkpointed(groups.where("row_key = component_id").groupBy("row_key").agg(F.count("*").alias("copies")))
+    once = own.join(firsts.where("copies = 1"), "row_key", "left_semi")
+    more = own.join(firsts.where("copies > 1"), "row_key", "left_semi").dropDuplicates(["row_key"])
+    return once.union(more).drop("row_key").toDF(*docs.columns)
+
+
 def hexadecimal(fingerprint: str) -> Column:
     """The 64 bits of a long as 16 lower-case hex digits."""
     return F.lower(F.lpad(F.hex(fingerprint), 16, "0"))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from headway.llm.buffers import mixed, utf8
 from headway.llm.repeats import earliest_windows
-from headway.llm.shared import written
+from headway.llm.shared import set_apart, written
 
 LENGTH = 100
 GRAM = 24
@@ -222,9 +222,9 @@ def cut_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length
 
 
 def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = LENGTH) -> DataFrame:
-    """`docs` with the texts that `cut_repeats` leaves, whole letters only."""
-    kept = cut_repeats(docs, key, text, length, whole_letters=True)
-    return kept.withColumn(text, F.col("kept").cast("string")).select(docs.columns)
+    """`docs` with the texts that `cut_repeats` leaves, whole letters only; other columns are unchanged."""
+    kept = cut_repeats(set_apart(docs), f"own_{key}", f"own_{text}", length, whole_letters=True)
+    return kept.select(*(F.col("kept").cast("string").alias(c) if c == text else F.col(f"own_{c}").alias(c) for c in docs.columns))
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:

@@ -356,3 +356,32 @@ def test_language_model_without_learning_texts(spark, docs, empty):
     nothing = language_model.score_texts(docs.withColumn("learn", F.lit(False)), "learn", subwords)
     assert {(r["n_known"], r["train_tokens"], r["base_score"]) for r in nothing.collect()} == {(0, 0, 0.0)}
     assert language_model.score_texts(empty.withColumn("learn", F.lit(True)), "learn", subwords).count() == 0
+
+
+def test_pipeline_stages_with_odd_rows(spark, tmp_path):
+    """Null and repeated ids, repeated rows, and columns named like those that operators add."""
+    import corpus_pipeline
+
+    item, passage = prose(30), prose(60)
+    plain = [prose(50) for _ in range(4)]
+    bad = " ".join(f"{w}###" for w in prose(60).split())
+    texts = [(1, plain[0]), (1, plain[0]), (1, plain[1]), (None, plain[2]), (None, plain[2]), (None, plain[3]), (7, plain[3]), (8, f"{prose(9)} {item}"), (8, f"{passage} {prose(20)}"), (None, f"{item} {prose(9)}"), (9, f"{prose(20)} {passage}"), (None, bad), (11, None)]
+    names = ["score", "predicted", "kept", "n_bytes", "n_removed", "row_key", "fingerprint"]
+    schema = "doc_id long, text string, lang string, source string, n_chars long, " + ", ".join(f"{n} int" for n in names)
+    docs = spark.createDataFrame([(i, t, None, None, len(t or ""), *[-7] * len(names)) for i, t in texts], schema)
+    labelled = [(100 + i, prose(30) if i % 3 else " ".join(f"{w}###" for w in prose(30).split()), int(i % 3 > 0)) for i in range(150)]
+    more = spark.createDataFrame([(i, t, None, None, len(t), *[-7] * len(names)) for i, t, _ in labelled], schema)
+    spark.createDataFrame([(i, q) for i, _, q in labelled], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+
+    good = corpus_pipeline.good_documents(spark, docs.union(more), str(tmp_path)).where("doc_id is null or doc_id < 100")
+    assert good.columns == docs.columns and {r["text"] for r in good.collect()} >= {t for _, t in texts if t and t != bad} and bad not in {r["text"] for r in good.collect()}
+    distinct = corpus_pipeline.distinct_documents(spark, docs, str(tmp_path))
+    stay = [*texts[1:4], *texts[6:]]
+    assert sorted(((r["doc_id"], r["text"]) for r in distinct.collect()), key=repr) == sorted(stay, key=repr)
+    cut = corpus_pipeline.unrepeated_documents(spark, distinct, str(tmp_path))
+    assert cut.count() == len(stay) and passage not in cut.where("doc_id = 9").first()["text"]
+    clean = corpus_pipeline.clean_documents(spark, distinct, str(tmp_path))
+    assert sorted(((r["doc_id"], r["text"]) for r in clean.collect()), key=repr) == sorted((x for x in stay if item not in (x[1] or "")), key=repr)
+    for stage in (distinct, cut, clean):
+        assert stage.columns == docs.columns and {r[n] for r in stage.collect() for n in names} == {-7}
