@@ -1,7 +1,8 @@
 """Turns a table of documents into a training mix: good, distinct, unrepeated and free of test items.
 
 Each stage takes the session, the documents that the stage before kept and the folder of tables, and is written
-as Parquet before the next one reads it.
+as Parquet before the next one reads it. The stages before the mix tell rows apart whose doc_id is null or repeated, and
+leave columns of any other name as they are. Null texts count as empty.
 """
 
 from __future__ import annotations
@@ -11,22 +12,21 @@ from pyspark.sql import functions as F
 
 from headway.llm.decontaminate import without_items
 from headway.llm.mixing import mixed_texts
-from headway.llm.quality import fit_quality, labelled_documents, score_quality
+from headway.llm.quality import accepted, fit_quality, labelled_documents
 from headway.llm.shared import written
-from headway.llm.simhash import near_duplicates
+from headway.llm.simhash import without_near_duplicates
 from headway.llm.suffix_dedup import without_repeats
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier, learned from the labelled ones, accepts."""
     model = fit_quality(labelled_documents(docs, spark.read.parquet(f"{folder}/labels.parquet")))
-    return score_quality(docs, model).where("predicted = 1").select(docs.columns)
+    return accepted(docs, model)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each group of near duplicates the document with the smallest id."""
-    firsts = near_duplicates(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(firsts, "doc_id", "left_semi").select(docs.columns)
+    """Of each group of near duplicates the document with the smallest id; one without an id only if none has one."""
+    return without_near_duplicates(docs)
 
 
 def unrepeated_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -36,7 +36,7 @@ def unrepeated_documents(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def clean_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that contain no benchmark item."""
-    return without_items(docs, spark.read.parquet(f"{folder}/benchmark.parquet")).select(docs.columns)
+    return without_items(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
 
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
