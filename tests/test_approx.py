@@ -42,7 +42,7 @@ def _check(approx_rows, exact_rows, lists_rows, key, medians):
 def test_apc_route_approx(spark, sf001):
     data = TransitData.load(spark, sf001)
     rows = apc._complete_counts(apc.counter_rows(data, DEFAULT_SCOPE))
-    lists = rows.groupBy(*apc.ROUTE_GRAIN).agg(*load_profile(median=_values)).collect()
+    lists = rows.groupBy(*apc.ROUTE_GRAIN).agg(*load_profile(DEFAULT_SCOPE, median=_values)).collect()
     _check(
         apc.apc_route_approx(data).collect(),
         apc.apc_route(data).collect(),
@@ -56,7 +56,7 @@ def test_apc_route_approx_small_sketch_still_within_bound(spark, sf001):
     """A sketch much smaller than the groups must still keep the rank error bound."""
     data = TransitData.load(spark, sf001)
     rows = apc._complete_counts(apc.counter_rows(data, DEFAULT_SCOPE))
-    lists = rows.groupBy(*apc.ROUTE_GRAIN).agg(*load_profile(median=_values)).collect()
+    lists = rows.groupBy(*apc.ROUTE_GRAIN).agg(*load_profile(DEFAULT_SCOPE, median=_values)).collect()
     _check(
         apc.apc_route_approx(data, accuracy=200).collect(),
         apc.apc_route(data).collect(),
