@@ -15,6 +15,8 @@ import numpy as np
 BLOCK = 16
 WIDTH = 16
 CLASSES = 128
+#: Places whose classes are weighed at once, few enough for a processor's cache.
+SOFTMAX = 512
 #: The score of a place that is not attended to; no other is larger than its opposite.
 MASKED = -40
 
@@ -22,11 +24,13 @@ MASKED = -40
 @dataclass
 class AttentionModel:
     """`weights`: token vectors, query, key and value matrices, a bias per distance, output matrix and bias.
-    `within` is a token's log10 share of its class `classes`. The last id ends a text, and precedes each."""
+    `within` is a token's log10 share of its class `classes`, and `begun` the number of words, ends of texts among them,
+    that begin with each class. The last id ends a text, and precedes each."""
 
     weights: dict[str, np.ndarray]
     classes: np.ndarray
     within: np.ndarray
+    begun: np.ndarray
 
 
 def _laid_out(ids: np.ndarray, offsets: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -146,8 +150,9 @@ def _token_classes(counts: np.ndarray, profile: np.ndarray) -> np.ndarray:
     return classes
 
 
-def untrained(sums: np.ndarray) -> AttentionModel:
-    """A model with the classes and shares that follow from every token's `neighbour_sums`, and random weights."""
+def untrained(sums: np.ndarray, words: np.ndarray) -> AttentionModel:
+    """A model with the classes and shares that follow from every token's `neighbour_sums` and the number of `words` that
+    begin with it, and random weights."""
     rng = np.random.default_rng(11)
     counts, size = sums[:, 0], len(sums)
     classes = _token_classes(counts, sums[:, 1:])
@@ -156,7 +161,7 @@ def untrained(sums: np.ndarray) -> AttentionModel:
     frequency = np.bincount(classes, counts, CLASSES) + 1.0
     w = {"token": rng.standard_normal((size, WIDTH)) * 0.3, "distance": np.zeros(2 * BLOCK), "output": rng.standard_normal((WIDTH, CLASSES)) * 0.1, "bias": np.log(frequency / frequency.sum())}
     w |= {name: rng.standard_normal((WIDTH, WIDTH)) * 0.2 for name in ("query", "key", "value")}
-    return AttentionModel({name: value.astype(np.float32) for name, value in w.items()}, classes.astype(np.int32), within)
+    return AttentionModel({name: value.astype(np.float32) for name, value in w.items()}, classes.astype(np.int32), within, np.bincount(classes, words, CLASSES))
 
 
 def train(model: AttentionModel, ids: np.ndarray, offsets: np.ndarray, end: int, passes: int, rate: float, batch: int = 128) -> tuple[np.ndarray, dict[str, np.ndarray]]:
@@ -165,47 +170,76 @@ def train(model: AttentionModel, ids: np.ndarray, offsets: np.ndarray, end: int,
     rng = np.random.default_rng(12)
     seen, place = _numbered(np.append(ids, end), end)
     classes = model.classes[seen]
-    w = {name: value.copy() for name, value in (model.weights | {"token": model.weights["token"][seen]}).items()}
-    mean, square = ({name: np.zeros_like(value) for name, value in w.items()} for _ in range(2))
+    start = model.weights | {"token": model.weights["token"][seen]}
+    # All weights lie in one row, so that a step takes a few operations for all of them together.
+    borders = np.cumsum([0, *(value.size for value in start.values())])
+    row = np.concatenate([value.ravel() for value in start.values()])
+
+    def parts(row: np.ndarray) -> dict[str, np.ndarray]:
+        return {name: row[a:b].reshape(value.shape) for (name, value), a, b in zip(start.items(), borders, borders[1:])}
+
+    grad, mean, square, change = (np.zeros_like(row) for _ in range(4))
+    w, grads = parts(row), parts(grad)
     inputs, targets, used, begins = _laid_out(place[:-1], offsets, int(place[-1]))
     steps = passes * -(-len(inputs) // batch)
     done = 0
     for _ in range(passes):
-        for start in rng.permutation(np.arange(0, len(inputs), batch)):
-            part = slice(start, start + batch)
-            grads = _gradients(w, inputs[part], classes[targets[part]], used[part], begins[part])
+        for first in rng.permutation(np.arange(0, len(inputs), batch)):
+            part = slice(first, first + batch)
+            for name, value in _gradients(w, inputs[part], classes[targets[part]], used[part], begins[part]).items():
+                grads[name][...] = value
             done += 1
             now = rate * min(1, done / 20) * (1 - done / (steps + 1))
-            for name, grad in grads.items():
-                mean[name] += 0.1 * (grad - mean[name])
-                square[name] += 0.01 * (grad * grad - square[name])
-                w[name] -= (now * (mean[name] / (1 - 0.9**done)) / (np.sqrt(square[name] / (1 - 0.99**done)) + 1e-8)).astype(np.float32)
+            # Decayed sums of the gradients and their squares, a tenth and a hundredth of which are the means.
+            mean *= np.float32(0.9)
+            mean += grad
+            np.multiply(grad, grad, out=grad)
+            square *= np.float32(0.99)
+            square += grad
+            np.sqrt(square, out=change)
+            change *= np.float32(np.sqrt(0.01 / (1 - 0.99**done)))
+            change += np.float32(1e-8)
+            np.divide(mean, change, out=change)
+            change *= np.float32(now * 0.1 / (1 - 0.9**done))
+            row -= change
     return seen, w
 
 
 def _gradients(w: dict[str, np.ndarray], inputs: np.ndarray, targets: np.ndarray, used: np.ndarray, begins: np.ndarray) -> dict[str, np.ndarray]:
     """The gradient of the mean cross-entropy by every weight."""
     x, q, keys, values, attention, state = _forward(w, inputs, begins)
-    wrong = state.reshape(-1, WIDTH) @ w["output"]
-    wrong += w["bias"]
-    np.exp(wrong, out=wrong)
     share = (used.ravel() / np.float32(max(1, used.sum()))).astype(np.float32)
-    wrong *= (share / (wrong @ np.ones(CLASSES, np.float32)))[:, None]
-    wrong[np.arange(len(wrong)), targets.ravel()] -= share
-
-    def outer(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-        return a.reshape(-1, a.shape[-1]).T @ b.reshape(-1, b.shape[-1])
+    # The bias is the output of a state that is always one.
+    states = np.concatenate((state.reshape(-1, WIDTH), np.ones((state.size // WIDTH, 1), np.float32)), axis=1)
+    output = np.concatenate((w["output"], w["bias"][None]))
+    d_state, d_output, ones = np.empty_like(state), np.zeros_like(output), np.ones(CLASSES, np.float32)
+    for first in range(0, len(states), SOFTMAX):
+        part = slice(first, first + SOFTMAX)
+        wrong = states[part] @ output
+        np.exp(wrong, out=wrong)
+        total = wrong @ ones
+        wrong[np.arange(len(wrong)), targets.ravel()[part]] -= total
+        scale = (share[part] / total)[:, None]
+        d_state.reshape(-1, WIDTH)[part] = (wrong @ w["output"].T) * scale
+        d_output += (states[part] * scale).T @ wrong
+
+    def times(a: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+        return (a.reshape(-1, WIDTH) @ matrix.T).reshape(a.shape)
+
+    def outer(a: np.ndarray) -> np.ndarray:
+        return x.reshape(-1, WIDTH).T @ a.reshape(-1, WIDTH)
 
     def folded(both: np.ndarray) -> np.ndarray:
         own = both[:, BLOCK:].copy()
         own[:-1] += both[1:, :BLOCK]
         return own
 
-    d_state = (wrong @ w["output"].T).reshape(state.shape)
-    d_attention = d_state @ values.transpose(0, 2, 1)
-    d_scores = attention * (d_attention - (attention * d_attention).sum(axis=2, keepdims=True))
+    d_scores = d_state @ values.transpose(0, 2, 1)
+    d_scores -= np.einsum("bik,bik->bi", attention, d_scores)[..., None]
+    d_scores *= attention
     d_q, d_k, d_v = d_scores @ keys, folded(d_scores.transpose(0, 2, 1) @ q), folded(attention.transpose(0, 2, 1) @ d_state)
-    d_x = d_state + d_q @ w["query"].T + d_k @ w["key"].T + d_v @ w["value"].T
-    token = np.stack([np.bincount(inputs.ravel(), d_x[..., c].ravel(), len(w["token"])) for c in range(WIDTH)], axis=1)
+    d_x = d_state + times(d_q, w["query"]) + times(d_k, w["key"]) + times(d_v, w["value"])
+    places = inputs.reshape(-1, 1) * WIDTH + np.arange(WIDTH)
+    token = np.bincount(places.ravel(), d_x.ravel(), w["token"].size).reshape(-1, WIDTH)
     distance = np.bincount(np.maximum(_DISTANCE, 0).ravel(), np.where(_DISTANCE >= 0, d_scores.sum(axis=0), 0).ravel(), 2 * BLOCK)
-    return {"token": token, "distance": distance, "output": outer(state, wrong), "bias": np.ones(len(wrong), np.float32) @ wrong, "query": outer(x, d_q), "key": outer(x, d_k), "value": outer(x, d_v)}
+    return {"token": token, "distance": distance, "output": d_output[:-1], "bias": d_output[-1], "query": outer(d_q), "key": outer(d_k), "value": outer(d_v)}

@@ -10,23 +10,25 @@ score mixes this probability with that of the word counts, which rate a new word
 The counts cover all learning texts, however many words they have: texts are dealt into chunks, each chunk asks for
 the counts of its own words, and nothing is gathered but those answers. The attention model learns from all of them too: its classes come from sums
 over the texts' subwords, and its weights from training on one part of the texts, then on all others side by side,
-whose weights are averaged. Each part is trained on where it lies, and only sums by token reach the driver.
+whose weights are averaged. A task holds the texts of one part at a time, and only sums by token reach the driver.
 """
 
 from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from headway.llm.attention import CLASSES, WIDTH, AttentionModel, log10_probabilities, neighbour_signs, neighbour_sums, train, untrained
-from headway.llm.buffers import LOWER, utf8, word_hashes, words
+from headway.llm.attention import WIDTH, AttentionModel, log10_probabilities, neighbour_signs, neighbour_sums, train, untrained
+from headway.llm.buffers import LOWER, chunks, utf8, word_hashes, words
 from headway.llm.language_id import in_fold
 from headway.llm.shared import written
 
@@ -94,72 +96,82 @@ def _tokens(texts: pa.Array, subwords: Subwords) -> tuple[np.ndarray, np.ndarray
     return distinct, tokens, borders + np.arange(len(borders)), ids[_ranges(cuts[tokens], sizes)], np.concatenate(([0], np.cumsum(sizes)))
 
 
-def _summed(parts: DataFrame, sums: Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]], shape: tuple[int, int]) -> np.ndarray:
-    """An array of `shape` that adds up what `sums` gives for each part's subwords and borders: places and their rows."""
-    names = [f"v{i}" for i in range(shape[1])]
+def _sum_columns(width: int) -> list[str]:
+    return ["place", *(f"v{i}" for i in range(width))]
 
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for ids, borders in zip(batch.column("ids"), batch.column("borders")):
-                places, values = sums(np.frombuffer(ids.as_buffer(), np.int32), np.frombuffer(borders.as_buffer(), np.int64))
-                yield pa.RecordBatch.from_arrays([pa.array(places), *map(pa.array, values.T)], ["place", *names])
 
-    found = parts.select("ids", "borders").mapInArrow(rows, ", ".join(f"{name} long" for name in ("place", *names)))
-    table = found.groupBy("place").agg(*(F.sum(name).alias(name) for name in names)).toArrow()
+def _rows(places: np.ndarray, values: np.ndarray) -> pa.Table:
+    return pa.table([pa.array(places), *map(pa.array, values.T)], _sum_columns(values.shape[1]))
+
+
+def _schema(width: int) -> str:
+    return ", ".join(f"{name} long" for name in _sum_columns(width))
+
+
+def _summed(rows: DataFrame, shape: tuple[int, int]) -> np.ndarray:
+    """An array of `shape` that adds up `rows` by place."""
+    table = rows.groupBy("place").agg(*(F.sum(name).alias(name) for name in _sum_columns(shape[1])[1:])).toArrow()
     total = np.zeros(shape, dtype=np.int64)
-    total[table.column("place").to_numpy()] = np.stack([table.column(name).to_numpy() for name in names], axis=1)
+    total[table.column("place").to_numpy()] = np.stack([column.to_numpy() for column in table.columns[1:]], axis=1)
     return total
 
 
 def fit_model(learning: DataFrame, subwords: Subwords, key: str = "doc_id", text: str = "text", part: int = CHUNK) -> AttentionModel:
     """An attention model of all the texts, in parts of about `part` bytes; of none, it is a model of empty texts."""
-    spark, end = learning.sparkSession, subwords.end
-    sent = spark.sparkContext.broadcast(subwords)
+    end = subwords.end
+    sent = learning.sparkSession.sparkContext.broadcast(subwords)
     texts = learning.select(F.xxhash64(key, text).alias("turn"), F.coalesce(text, F.lit("")).alias("text"))
-    count = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // part
-
-    def spelled(table: pa.Table) -> pa.Table:
-        number = table.column("part")[:1]
-        table = table.sort_by([("turn", "ascending"), ("text", "ascending")])
-        _, _, borders, ids, cuts = _tokens(table.column("text").combine_chunks(), sent.value)
-        return pa.table({"part": number, "ids": pa.array([ids.tobytes()], pa.binary()), "borders": pa.array([cuts[borders].tobytes()], pa.binary())})
-
-    parts = texts.withColumn("part", F.pmod("turn", F.lit(count))).groupBy("part").applyInArrow(spelled, "part long, ids binary, borders binary")
-    parts = written(parts, "subwords")
     signs = neighbour_signs(end + 1)
-    model = untrained(_summed(parts, lambda ids, _: neighbour_sums(ids, end, signs), (end + 1, 1 + 2 * signs.shape[1])))
+    width = 2 + 2 * signs.shape[1]
+
+    def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((end + 1, width), dtype=np.int64)
+        for batch in chunks(batches):
+            _, _, _, ids, cuts = _tokens(batch.column("text"), sent.value)
+            seen, sums = neighbour_sums(ids, end, signs)
+            total[seen, :-1] += sums
+            total[:, -1] += np.bincount(ids[cuts[:-1]], minlength=end + 1)
+        seen = np.flatnonzero(total[:, 0])
+        yield from _rows(seen, total[seen]).to_batches()
+
+    sums = _summed(texts.select("text").mapInArrow(neighbours, _schema(width)), (end + 1, width))
+    model = untrained(sums[:, :-1], sums[:, -1])
+    count = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // part
+    parts = texts.withColumn("part", F.pmod("turn", F.lit(count)))
     first = parts.agg(F.min("part")).first()[0]
-    model = _trained(model, parts.where(F.col("part") == first), end, PASSES, RATES[0])
-    return _trained(model, parts.where(F.col("part") > first), end, 1, RATES[1])
+    model = _trained(model, parts.where(F.col("part") == first), sent, PASSES, RATES[0])
+    return _trained(model, parts.where(F.col("part") > first), sent, 1, RATES[1])
 
 
-def _trained(model: AttentionModel, parts: DataFrame, end: int, passes: int, rate: float) -> AttentionModel:
+def _trained(model: AttentionModel, parts: DataFrame, subwords: Broadcast, passes: int, rate: float) -> AttentionModel:
     """The model with the mean of the weights that training on each part gives. A token's vector counts as often as
     the part holds the token, other weights as often as it holds any."""
-    sent = parts.sparkSession.sparkContext.broadcast(model)
+    sent, end = parts.sparkSession.sparkContext.broadcast(model), subwords.value.end
     others = [name for name in model.weights if name != "token"]
 
     def flat(weights: dict[str, np.ndarray]) -> np.ndarray:
         return np.concatenate([weights["token"], *(weights[name].reshape(-1, WIDTH) for name in others)])
 
-    def changes(ids: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        seen, weights = train(sent.value, ids, borders, end, passes, rate)
+    def changes(table: pa.Table) -> pa.Table:
+        texts = table.sort_by([("turn", "ascending"), ("text", "ascending")]).column("text").combine_chunks()
+        _, _, borders, ids, cuts = _tokens(texts, subwords.value)
+        seen, weights = train(sent.value, ids, cuts[borders], end, passes, rate)
         before = flat(sent.value.weights | {"token": sent.value.weights["token"][seen]})
         times = np.full(len(before), len(ids))
         times[: len(seen)] = np.bincount(ids, minlength=end + 1)[seen]
         places = np.concatenate((seen, np.arange(end + 1, end + 1 + len(before) - len(seen))))
         moved = np.rint((flat(weights) - before).astype(np.float64) * times[:, None] * STEPS)
-        return places, np.column_stack((times, moved.astype(np.int64)))
+        return _rows(places, np.column_stack((times, moved.astype(np.int64))))
 
     old = flat(model.weights)
-    total = _summed(parts, changes, (len(old), 1 + WIDTH))
+    total = _summed(parts.groupBy("part").applyInArrow(changes, _schema(1 + WIDTH)), (len(old), 1 + WIDTH))
     new = (old + total[:, 1:] / STEPS / np.maximum(total[:, :1], 1)).astype(np.float32)
     weights, at = {"token": new[: end + 1]}, end + 1
     for name in others:
         size = model.weights[name].size // WIDTH
         weights[name] = new[at : at + size].reshape(model.weights[name].shape)
         at += size
-    return AttentionModel(weights, model.classes, model.within)
+    return replace(model, weights=weights)
 
 
 def score_texts(docs: DataFrame, learn: str, subwords: Subwords, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -172,27 +184,24 @@ def score_texts(docs: DataFrame, learn: str, subwords: Subwords, key: str = "doc
     sent = docs.sparkSession.sparkContext.broadcast((model, subwords))
     texts = docs.select(F.col(key).alias("id"), F.coalesce(learn, F.lit(False)).alias("learn"), F.coalesce(text, F.lit("")).alias("text"))
     size, ends = texts.agg(F.sum(F.octet_length("text")), F.count_if("learn")).first()
-    chunks = 1 + (size or 0) // CHUNK
-    texts = texts.withColumn("chunk", F.pmod(F.xxhash64("id"), F.lit(chunks))).repartition("chunk")
+    pieces = 1 + (size or 0) // CHUNK
+    texts = texts.withColumn("chunk", F.pmod(F.xxhash64("id"), F.lit(pieces))).repartition("chunk")
 
     def count(table: pa.Table) -> pa.Table:
         offsets, data = utf8(table.column("text").combine_chunks())
         starts, stops, borders = words(offsets, data)
-        distinct, first, place = np.unique(_hashes(data, starts, stops), return_index=True, return_inverse=True)
-        model, subwords = sent.value
-        ids, cuts = subwords.spell(_lowered(data, starts[first], stops[first]))
+        distinct, place = np.unique(_hashes(data, starts, stops), return_inverse=True)
         learned = np.repeat(table.column("learn").to_numpy(), np.diff(borders))
         counts = np.bincount(place[learned], minlength=len(distinct))
-        return pa.table({"chunk": np.full(len(distinct), table.column("chunk")[0].as_py()), "word": distinct.view(np.int64), "class": model.classes[ids[cuts[:-1]]], "n": counts})
+        return pa.table({"chunk": np.full(len(distinct), table.column("chunk")[0].as_py()), "word": distinct.view(np.int64), "n": counts})
 
     everywhere = Window.partitionBy("word")
-    counted = texts.select("chunk", "learn", "text").groupBy("chunk").applyInArrow(count, "chunk long, word long, class int, n long")
-    counted = counted.select("chunk", "word", "class", "n", F.sum("n").over(everywhere).alias("c"), (F.min("chunk").over(everywhere) == F.col("chunk")).alias("once"))
+    counted = texts.select("chunk", "learn", "text").groupBy("chunk").applyInArrow(count, "chunk long, word long, n long")
+    counted = counted.select("chunk", "word", "n", F.sum("n").over(everywhere).alias("c"), (F.min("chunk").over(everywhere) == F.col("chunk")).alias("once"))
     counted = written(counted.where("c > 0"), "word-counts")
-    totals = counted.groupBy("class").agg(F.sum("n").alias("n"), F.count_if("once").alias("kinds"), F.count_if(F.col("c") == 1).alias("single")).collect()
-    of_class = np.bincount([model.classes[subwords.end], *(r["class"] for r in totals)], [ends, *(r["n"] for r in totals)], CLASSES)
-    total, kinds = ends + sum(r["n"] for r in totals), (ends > 0) + sum(r["kinds"] for r in totals)
-    new = (1 + sum(r["single"] for r in totals)) / (2 + total)
+    total, kinds, single = counted.agg(F.sum("n"), F.count_if("once"), F.count_if(F.col("c") == 1)).first()
+    total, kinds = ends + (total or 0), (ends > 0) + kinds
+    new = (1 + single) / (2 + total)
 
     def score(table: pa.Table, counts: pa.Table) -> pa.Table:
         model, subwords = sent.value
@@ -206,7 +215,7 @@ def score_texts(docs: DataFrame, learn: str, subwords: Subwords, key: str = "doc
         each = log10_probabilities(model, ids, cuts[borders], subwords.end)
         spelled = np.add.reduceat(each, cuts[:-1], dtype=np.float64) + np.log10(new)
         begin = ids[cuts[:-1]]
-        share = seen[tokens] / np.maximum(of_class[model.classes[begin]], 1)
+        share = seen[tokens] / np.maximum(model.begun[model.classes[begin]], 1)
         known = np.log10(share, out=np.full(len(share), -np.inf), where=share > 0) + each[cuts[:-1]] - model.within[begin] + np.log10(1 - new)
         high = np.maximum(known, spelled)
         both = high + np.log10(10 ** (known - high) + 10 ** (spelled - high))
