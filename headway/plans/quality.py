@@ -220,6 +220,9 @@ def duplicate_stop_visits(data: TransitData) -> DataFrame:
     comparison then groups the suspects by every column, so a fingerprint collision can never
     merge different visits. A group of identical visits, however large, is combined map-side.
     """
+    stored = data.stored_facts("duplicate_stop_visits")
+    if stored is not None:
+        return stored[0]
     visits = data.stop_event
     content = _content_columns(visits)
     fingerprints = [F.xxhash64(*content).alias("_h1"), F.hash(*reversed(content)).alias("_h2")]

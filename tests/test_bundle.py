@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from headway.plans.bundle import BATCH_REPORTS, report_bundle
+from headway.plans.bundle import BATCH_REPORTS, report_bundle, share_facts
+from headway.plans.forecast import ridership_forecast
+from headway.plans.quality import duplicate_stop_visits
 from headway.sources.store import latest
 from headway.sources.tables import TransitData
 
@@ -33,3 +35,15 @@ def test_rerun_replaces_outputs(spark, sf0001, scratch):
     assert first == second
     for name in chosen:
         assert latest(spark, f"{out}/{name}").count() == first[name]
+
+
+def test_repeated_visits_are_found_once_for_all_reports(spark, odd_dir, scratch):
+    data = TransitData.load(spark, odd_dir)
+    served = duplicate_stop_visits(share_facts(data, scratch))
+    assert served.inputFiles() and all(f"{scratch}/duplicate_stop_visits/" in name for name in served.inputFiles())
+    assert _multiset(served) == _multiset(duplicate_stop_visits(data))
+
+
+def test_forecast_sums_fares_once(spark, sf0001):
+    """The forecast compares months many times, but reads only their totals again, not the fares."""
+    assert not any("fare_event" in name for name in ridership_forecast(TransitData.load(spark, sf0001)).inputFiles())
