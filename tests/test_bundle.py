@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from headway.plans.bundle import BATCH_REPORTS, report_bundle, share_facts
 from headway.plans.forecast import ridership_forecast
 from headway.plans.quality import duplicate_stop_visits
 from headway.sources.store import latest
 from headway.sources.tables import TransitData
+from tests.tiny import at, completed, date_key, tiny_data
 
 
 def _multiset(df):
@@ -37,13 +40,20 @@ def test_rerun_replaces_outputs(spark, sf0001, scratch):
         assert latest(spark, f"{out}/{name}").count() == first[name]
 
 
-def test_repeated_visits_are_found_once_for_all_reports(spark, odd_dir, scratch):
-    data = TransitData.load(spark, odd_dir)
+def test_repeated_visits_are_found_once_for_all_reports(spark, scratch):
+    day = dt.date(2026, 3, 2)
+    visit = (date_key(day), 1, "10", 100, 1, 1000, "T", "S1", "First", *[at(day, "0800")] * 4, 1, 0, 5, 0, 0)
+    data = tiny_data(spark, stop_event=[(1, *visit), (2, *visit), (3, *visit[:-1], 1)])
     served = duplicate_stop_visits(share_facts(data, scratch))
     assert served.inputFiles() and all(f"{scratch}/duplicate_stop_visits/" in name for name in served.inputFiles())
-    assert _multiset(served) == _multiset(duplicate_stop_visits(data))
+    assert _multiset(served) == [(2, 1, 2)]
 
 
-def test_forecast_sums_fares_once(spark, sf0001):
+def test_forecast_sums_fares_once(spark, scratch):
     """The forecast compares months many times, but reads only their totals again, not the fares."""
-    assert not any("fare_event" in name for name in ridership_forecast(TransitData.load(spark, sf0001)).inputFiles())
+    day = dt.date(2026, 3, 2)
+    data = tiny_data(spark, completed_work=[completed(1, 1, day, "0800", 30)], fare_event=[(date_key(day), 1, 1, 1, 5)])
+    data.fare_event.write.parquet(f"{scratch}/fare_event")
+    forecast = ridership_forecast(data.replace(fare_event=spark.read.parquet(f"{scratch}/fare_event")))
+    assert forecast.count() == 15
+    assert not any("fare_event" in name for name in forecast.inputFiles())
