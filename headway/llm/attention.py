@@ -16,7 +16,9 @@ BLOCK = 16
 WIDTH = 16
 CLASSES = 128
 #: Places whose classes are weighed at once, few enough for a processor's cache.
-SOFTMAX = 512
+SOFTMAX = 256
+#: Scales logits for powers of two, which take half the time of powers of e.
+LOG2_E = np.float32(np.log2(np.e))
 #: The score of a place that is not attended to; no other is larger than its opposite.
 MASKED = -40
 
@@ -53,11 +55,21 @@ def _laid_out(ids: np.ndarray, offsets: np.ndarray, end: int) -> tuple[np.ndarra
     return inputs.reshape(-1, BLOCK), targets.reshape(-1, BLOCK), used.reshape(-1, BLOCK), begins
 
 
-def _before(blocks: np.ndarray) -> np.ndarray:
-    """Each block with the one before it, zeros before the first."""
-    return np.concatenate((np.concatenate((np.zeros_like(blocks[:1]), blocks[:-1])), blocks), axis=1)
+def _with_before(rows: np.ndarray) -> np.ndarray:
+    """Each block's rows behind those of the block before it, without copying. BLOCK rows stand before the first block."""
+    down, right = rows.strides
+    return np.ndarray((len(rows) // BLOCK - 1, 2 * BLOCK, rows.shape[1]), rows.dtype, rows, strides=(BLOCK * down, down, right))
 
 
+def _turned(rows: np.ndarray) -> np.ndarray:
+    """The same as columns, copied, since a product reads them faster that way."""
+    columns = np.ascontiguousarray(rows.T)
+    down, right = columns.strides
+    return np.ndarray((len(rows) // BLOCK - 1, len(columns), 2 * BLOCK), rows.dtype, columns, strides=(BLOCK * right, down, right))
+
+
+#: Where each place's classes begin.
+_FIRST = np.arange(SOFTMAX) * CLASSES
 _DISTANCE = np.arange(BLOCK)[:, None] + BLOCK - np.arange(2 * BLOCK)[None, :]
 
 
@@ -66,45 +78,46 @@ def _distance_bias(w: dict[str, np.ndarray]) -> np.ndarray:
 
 
 def _forward(w: dict[str, np.ndarray], inputs: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Token vectors, queries, keys, values, attention and the states that predict the next class."""
-    x = w["token"][inputs]
-    q, k, v = ((x.reshape(-1, WIDTH) @ w[name]).reshape(x.shape) for name in ("query", "key", "value"))
-    keys, values = _before(k), _before(v)
-    scores = q @ keys.transpose(0, 2, 1)
-    scores += _distance_bias(w)
-    scores[begins, :, :BLOCK] = MASKED
-    attention = np.exp(np.minimum(scores, -MASKED, out=scores), out=scores)
-    attention /= attention.sum(axis=2, keepdims=True)
-    return x, q, keys, values, attention, x + attention @ values
-
-
-def log10_probabilities(model: AttentionModel, ids: np.ndarray, offsets: np.ndarray, end: int, step: int = 256) -> np.ndarray:
+    """Token vectors, queries, keys, values, attention before it is divided by its sum, what it gathers, that sum, and the
+    states that predict the next class. Keys and values begin with a block of zeros; a one follows each value."""
+    x = w["token"].take(inputs, axis=0)
+    flat = x.reshape(-1, WIDTH)
+    keys, values = np.zeros((BLOCK + len(flat), WIDTH), x.dtype), np.zeros((BLOCK + len(flat), WIDTH + 1), x.dtype)
+    np.matmul(flat, w["key"], out=keys[BLOCK:])
+    values[BLOCK:, :-1] = flat @ w["value"]
+    values[:, -1] = 1
+    q = (flat @ w["query"]).reshape(x.shape)
+    attention = q @ _turned(keys)
+    attention += _distance_bias(w)
+    attention[begins, :, :BLOCK] = MASKED
+    if attention.max(initial=0) > -MASKED:
+        np.minimum(attention, -MASKED, out=attention)
+    np.exp(attention, out=attention)
+    gathered = attention @ _with_before(values)
+    total = gathered[..., WIDTH:]
+    gathered = gathered[..., :WIDTH] / total
+    return x, q, keys, values, attention, gathered, total, x + gathered
+
+
+def log10_probabilities(model: AttentionModel, ids: np.ndarray, offsets: np.ndarray, end: int, step: int = 128) -> np.ndarray:
     """The log10 probability of each token of texts that `end` closes, given those before it."""
     inputs, targets, used, begins = _laid_out(ids, offsets, end)
-    w = model.weights
-    # What one token asks, offers and passes on does not depend on its place.
-    query, key = w["token"] @ w["query"], w["token"] @ w["key"]
-    value = np.concatenate((w["token"] @ w["value"], np.ones((len(w["token"]), 1), np.float32)), axis=1)
-    bias = _distance_bias(w)
-    found = []
+    w, ones = model.weights, np.ones(CLASSES, np.float32)
+    output, bias = w["output"] * LOG2_E, w["bias"] * LOG2_E
+    own, total = np.empty(len(ids), np.float32), np.empty(len(ids), np.float32)
+    classes, done = model.classes[ids], 0
     for first in range(0, len(inputs), step):
-        part = slice(first, first + step)
-        both = inputs[max(0, first - 1) : first + step]  # the block before is context only
-        if not first:
-            both = np.concatenate((both[:1], both))
-        k, v = key.take(both, axis=0).transpose(0, 2, 1), value.take(both, axis=0)
-        attention = query.take(inputs[part], axis=0) @ np.concatenate((k[:-1], k[1:]), axis=2)
-        attention += bias
-        attention[begins[part], :, :BLOCK] = MASKED
-        gathered = np.exp(np.minimum(attention, -MASKED, out=attention), out=attention) @ np.concatenate((v[:-1], v[1:]), axis=1)
-        state = w["token"].take(inputs[part], axis=0) + gathered[..., :WIDTH] / gathered[..., WIDTH:]
-        kept = used[part].ravel()
-        logits = state.reshape(-1, WIDTH)[kept] @ w["output"] + w["bias"]
-        target = targets[part].ravel()[kept]
-        own = logits[np.arange(len(target)), model.classes[target]]
-        total = np.log(np.exp(logits, out=logits) @ np.ones(CLASSES, np.float32))
-        found.append((own - total) / np.float32(np.log(10)) + model.within[target])
-    return np.concatenate(found) if found else np.zeros(0, np.float32)
+        before = min(first, 1)  # the block before is context only
+        part = slice(first - before, first + step)
+        states = _forward(w, inputs[part], begins[part])[-1][before:][used[first : first + step]]
+        for at in range(0, len(states), SOFTMAX):
+            logits = states[at : at + SOFTMAX] @ output
+            logits += bias
+            now = slice(done, done + len(logits))
+            own[now] = logits.ravel().take(_FIRST[: len(logits)] + classes[now])
+            total[now] = np.exp2(logits, out=logits) @ ones
+            done += len(logits)
+    return (own - np.log2(total)) * np.float32(np.log10(2)) + model.within[ids]
 
 
 def _numbered(ids: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
@@ -207,24 +220,27 @@ def train(model: AttentionModel, ids: np.ndarray, offsets: np.ndarray, end: int,
 
 def _gradients(w: dict[str, np.ndarray], inputs: np.ndarray, targets: np.ndarray, used: np.ndarray, begins: np.ndarray) -> dict[str, np.ndarray]:
     """The gradient of the mean cross-entropy by every weight."""
-    x, q, keys, values, attention, state = _forward(w, inputs, begins)
+    x, q, keys, values, attention, gathered, sums, state = _forward(w, inputs, begins)
     share = (used.ravel() / np.float32(max(1, used.sum()))).astype(np.float32)
     # The bias is the output of a state that is always one.
-    states = np.concatenate((state.reshape(-1, WIDTH), np.ones((state.size // WIDTH, 1), np.float32)), axis=1)
-    output = np.concatenate((w["output"], w["bias"][None]))
-    d_state, d_output, ones = np.empty_like(state), np.zeros_like(output), np.ones(CLASSES, np.float32)
+    states = np.ones((inputs.size, WIDTH + 1), np.float32)
+    states[:, :-1] = state.reshape(-1, WIDTH)
+    output, back = np.concatenate((w["output"], w["bias"][None])) * LOG2_E, np.ascontiguousarray(w["output"].T)
+    # Behind each state's gradient stands what keeps the sum of its attention at one.
+    d_state, d_output, ones = np.empty_like(states), np.zeros_like(output), np.ones(CLASSES, np.float32)
+    targets = targets.ravel()
     for first in range(0, len(states), SOFTMAX):
         part = slice(first, first + SOFTMAX)
         wrong = states[part] @ output
-        np.exp(wrong, out=wrong)
+        np.exp2(wrong, out=wrong)
         total = wrong @ ones
-        wrong[np.arange(len(wrong)), targets.ravel()[part]] -= total
+        wrong.ravel()[_FIRST[: len(wrong)] + targets[part]] -= total
         scale = (share[part] / total)[:, None]
-        d_state.reshape(-1, WIDTH)[part] = (wrong @ w["output"].T) * scale
+        np.multiply(wrong @ back, scale, out=d_state[part, :-1])
         d_output += (states[part] * scale).T @ wrong
 
     def times(a: np.ndarray, matrix: np.ndarray) -> np.ndarray:
-        return (a.reshape(-1, WIDTH) @ matrix.T).reshape(a.shape)
+        return a.reshape(-1, WIDTH) @ matrix.T
 
     def outer(a: np.ndarray) -> np.ndarray:
         return x.reshape(-1, WIDTH).T @ a.reshape(-1, WIDTH)
@@ -234,11 +250,16 @@ def _gradients(w: dict[str, np.ndarray], inputs: np.ndarray, targets: np.ndarray
         own[:-1] += both[1:, :BLOCK]
         return own
 
-    d_scores = d_state @ values.transpose(0, 2, 1)
-    d_scores -= np.einsum("bik,bik->bi", attention, d_scores)[..., None]
+    d_x = d_state[:, :-1].copy()
+    d_state = d_state.reshape(*x.shape[:2], WIDTH + 1)
+    d_state[..., -1] = -np.einsum("bik,bik->bi", d_state[..., :-1], gathered)
+    d_state /= sums
+    d_scores = d_state @ _turned(values)
     d_scores *= attention
-    d_q, d_k, d_v = d_scores @ keys, folded(d_scores.transpose(0, 2, 1) @ q), folded(attention.transpose(0, 2, 1) @ d_state)
-    d_x = d_state + times(d_q, w["query"]) + times(d_k, w["key"]) + times(d_v, w["value"])
+    d_q, d_k, d_v = d_scores @ _with_before(keys), folded(d_scores.transpose(0, 2, 1) @ q), folded(attention.transpose(0, 2, 1) @ d_state[..., :-1])
+    d_x += times(d_q, w["query"])
+    d_x += times(d_k, w["key"])
+    d_x += times(d_v, w["value"])
     places = inputs.reshape(-1, 1) * WIDTH + np.arange(WIDTH)
     token = np.bincount(places.ravel(), d_x.ravel(), w["token"].size).reshape(-1, WIDTH)
     distance = np.bincount(np.maximum(_DISTANCE, 0).ravel(), np.where(_DISTANCE >= 0, d_scores.sum(axis=0), 0).ravel(), 2 * BLOCK)

@@ -63,8 +63,11 @@ class Subwords:
 
     def spell(self, found: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words, each with a blank before it, and where each word's ids begin (one more than words)."""
-        sizes = np.array([len(w) + 1 for w in found], dtype=np.int64)
-        ids = np.array(self.coding.encode_ordinary("".join(" " + w.decode() for w in found)), dtype=np.int32)
+        return self.cut(b" ".join([b"", *found]), np.fromiter(map(len, found), np.int64, len(found)) + 1)
+
+    def cut(self, text: bytes, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The same of a text of words with a blank before each, that have `sizes` bytes with it."""
+        ids = np.array(self.coding.encode_ordinary(text.decode()), dtype=np.int32)
         return ids, np.searchsorted(np.cumsum(self.lengths[ids]) - self.lengths[ids], np.concatenate(([0], np.cumsum(sizes))))
 
 
@@ -73,9 +76,11 @@ def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.arange(int(sizes.sum())) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
 
 
-def _lowered(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
-    low = LOWER[data].tobytes()
-    return [low[a:b] for a, b in zip(starts.tolist(), ends.tolist())]
+def _lowered(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> bytes:
+    """Words of `sizes` bytes, lower-cased, each with a blank before it."""
+    low = LOWER[data[_ranges(starts - 1, sizes + 1)]]
+    low[np.cumsum(sizes + 1) - sizes - 1] = 32
+    return low.tobytes()
 
 
 def _hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -89,7 +94,8 @@ def _tokens(texts: pa.Array, subwords: Subwords) -> tuple[np.ndarray, np.ndarray
     offsets, data = utf8(texts)
     starts, ends, borders = words(offsets, data)
     distinct, first, place = np.unique(_hashes(data, starts, ends), return_index=True, return_inverse=True)
-    ids, cuts = subwords.spell(_lowered(data, starts[first], ends[first]))
+    sizes = (ends - starts)[first]
+    ids, cuts = subwords.cut(_lowered(data, starts[first], sizes), sizes + 1)
     ids, cuts = np.append(ids, subwords.end).astype(np.int32), np.append(cuts, len(ids) + 1)
     tokens = np.insert(place, borders[1:], len(distinct))
     sizes = np.diff(cuts)[tokens]
@@ -211,16 +217,14 @@ def score_texts(docs: DataFrame, learn: str, subwords: Subwords, key: str = "doc
         seen = np.zeros(len(distinct) + 1)
         seen[-1] = ends
         seen[np.searchsorted(distinct, counts.column("word").to_numpy().view(np.uint64))] = counts.column("c").to_numpy()
-        base = np.log10((seen + 1) / (total + kinds + 1))
+        base = (seen + 1) / (total + kinds + 1)
         each = log10_probabilities(model, ids, cuts[borders], subwords.end)
-        spelled = np.add.reduceat(each, cuts[:-1], dtype=np.float64) + np.log10(new)
         begin = ids[cuts[:-1]]
         share = seen[tokens] / np.maximum(model.begun[model.classes[begin]], 1)
-        known = np.log10(share, out=np.full(len(share), -np.inf), where=share > 0) + each[cuts[:-1]] - model.within[begin] + np.log10(1 - new)
-        high = np.maximum(known, spelled)
-        both = high + np.log10(10 ** (known - high) + 10 ** (spelled - high))
-        both = np.log10(ATTENTION * 10**both + (1 - ATTENTION) * 10 ** base[tokens])
-        sums = [np.add.reduceat(x, borders[:-1]) for x in ((seen > 0)[tokens].astype(np.int64), base[tokens], both)]
+        known = (1 - new) * share * 10.0 ** (each[cuts[:-1]] - model.within[begin])
+        spelled = new * 10.0 ** np.add.reduceat(each, cuts[:-1], dtype=np.float64)
+        both = np.log10(ATTENTION * (known + spelled) + (1 - ATTENTION) * base[tokens])
+        sums = [np.add.reduceat(x, borders[:-1]) for x in ((seen > 0)[tokens].astype(np.int64), np.log10(base)[tokens], both)]
         return pa.table([table.column("id"), pa.array(np.diff(borders)), *map(pa.array, sums)], ["id", "n_tokens", "n_known", "base_score", "score"])
 
     schema = texts.select("id", *(F.lit(0).cast(kind).alias(name) for name, kind in (("n_tokens", "long"), ("n_known", "long"), ("base_score", "double"), ("score", "double")))).schema

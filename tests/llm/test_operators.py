@@ -381,6 +381,29 @@ def test_slots_are_as_long_at_every_size(spark, rows):
     assert sum(lengths) == rows * 400 and len(shortened) <= 3
 
 
+def test_attention_reads_blocks_in_place_and_scores_every_token_once():
+    """Copies of each block's context took much of the time of training; probabilities follow from the plain formula."""
+    rows = np.zeros((5 * attention.BLOCK, 3), np.float32)
+    assert np.shares_memory(attention._with_before(rows), rows)
+    rng = np.random.default_rng(5)
+    sums = np.abs(rng.integers(1, 99, (40, 49)))
+    model = attention.untrained(sums, sums[:, 0])
+    w, lengths, size = {k: v.astype(np.float64) for k, v in model.weights.items()}, [70, 1, 16, 33], attention.BLOCK
+    texts = [np.append(rng.integers(0, 39, n - 1), 39) for n in lengths]
+    expected = []
+    for text in texts:
+        x = w["token"][np.append(39, text[:-1])]
+        for i in range(len(text)):
+            first = max(0, i // size - 1) * size
+            weights = np.exp(x[first : i + 1] @ w["key"] @ (x[i] @ w["query"]) + w["distance"][i - np.arange(first, i + 1)])
+            logits = (x[i] + weights @ (x[first : i + 1] @ w["value"]) / weights.sum()) @ w["output"] + w["bias"]
+            share = np.exp(logits[model.classes[text[i]]]) / np.exp(logits).sum()
+            expected.append(np.log10(share) + model.within[text[i]])
+    for step in (1, 3, 128):
+        found = attention.log10_probabilities(model, np.concatenate(texts), np.cumsum([0, *lengths]), 39, step)
+        assert np.allclose(found, expected, atol=1e-4)
+
+
 def test_language_model_without_learning_texts(spark, docs, empty):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], language_model.VOCABULARY), "rb") as file:
         subwords = language_model.Subwords(file.read())
